@@ -8,10 +8,14 @@ write them under a fresh database in the shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cabflow.plans import models, reports
+from cabflow import schemas
+from cabflow.plans import audits, models, reports, warehouse_queries
 from cabflow.plans.storage import store_table
-from cabflow.session import fresh_database, use_utc
+from cabflow.session import fresh_database, fresh_work_dir, use_utc
+from cabflow.sources import csv_lines, jdbc, lake, warehouse
 from cabflow.sources.tables import RawTrips
 
 
@@ -72,7 +76,6 @@ def staged_test_limit(spark: SparkSession, root: str, n: int = 100) -> DataFrame
     raw = _raw(spark, root)
     cols = ["service_type", "tripid", "vendorid", "pickup_datetime", "pickup_locationid",
             "dropoff_locationid", "total_amount"]
-    from pyspark.sql import functions as F
     green = models.staged_sample(models.stage_green(raw.green()), n).withColumn("service_type", F.lit("Green"))
     yellow = models.staged_sample(models.stage_yellow(raw.yellow()), n).withColumn("service_type", F.lit("Yellow"))
     return green.select(*cols).unionByName(yellow.select(*cols))
@@ -84,14 +87,16 @@ def quarterly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Quarterly revenue with year-over-year growth for 2019-2020, stored as a table."""
     raw = _raw(spark, root)
     db = fresh_database(spark, "reports")
-    return store_table(reports.quarterly_revenue(build_facts(raw)), f"{db}.quarterly_revenue")
+    stored = store_table(reports.quarterly_revenue(build_facts(raw)), f"{db}.quarterly_revenue")
+    return stored.orderBy("service_type", "year", "quarter")
 
 
 def monthly_fare_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based p97/p95/p90 fares per service and month, stored as a table."""
     raw = _raw(spark, root)
     db = fresh_database(spark, "reports")
-    return store_table(reports.monthly_fare_percentiles(build_facts(raw)), f"{db}.monthly_fare_percentiles")
+    stored = store_table(reports.monthly_fare_percentiles(build_facts(raw)), f"{db}.monthly_fare_percentiles")
+    return stored.orderBy("service_type", "year", "month")
 
 
 def monthly_fare_percentiles_exact(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +108,8 @@ def fhv_traveltime_p90(spark: SparkSession, root: str) -> DataFrame:
     """Second-longest p90 for-hire destinations from three zones in November 2019, stored as a table."""
     raw = _raw(spark, root)
     db = fresh_database(spark, "reports")
-    return store_table(reports.fhv_traveltime_p90(build_fhv_facts(raw)), f"{db}.fhv_traveltime_p90")
+    stored = store_table(reports.fhv_traveltime_p90(build_fhv_facts(raw)), f"{db}.fhv_traveltime_p90")
+    return stored.orderBy("pickup_zone")
 
 
 def tip_ratio_by_borough(spark: SparkSession, root: str) -> DataFrame:
@@ -116,3 +122,222 @@ def tipped_share_by_borough(spark: SparkSession, root: str) -> DataFrame:
     """Share of raw yellow trips with a tip per pickup borough."""
     raw = _raw(spark, root)
     return reports.tipped_share_by_borough(raw.table("yellow_trips"), raw.zones())
+
+
+# -- CSV ingest --------------------------------------------------------------
+
+def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Typed yellow records parsed from raw CSV lines (invalid lines set aside)."""
+    return csv_lines.parse_lines(_raw(spark, root).csv_lines()).records
+
+
+def csv_to_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Every gzipped CSV file converted to its own Parquet folder, read back."""
+    raw = _raw(spark, root)
+    work = fresh_work_dir(spark, "csv")
+    out = lake.csv_to_parquet(raw.csv_lines(), f"{work}/parquet", quarantine=f"{work}/quarantine")
+    return lake.read_converted(spark, out)
+
+
+def ingest_csv_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Daily ingest: CSV to Parquet under raw/ in a lake, then load-overwrite a table from it."""
+    raw = _raw(spark, root)
+    work = fresh_work_dir(spark, "lake")
+    landed = f"{work}/raw/yellow_csv"
+    lake.csv_to_parquet(raw.csv_lines(), landed, quarantine=f"{work}/quarantine/yellow_csv")
+    db = fresh_database(spark, "warehouse")
+    table = warehouse.load_overwrite(spark, f"{db}.yellow_csv_trips", landed)
+    columns = ["file_name", "line_no"] + [f.name for f in schemas.YELLOW_CSV.fields]
+    return table.select(*columns)
+
+
+def ingest_csv_to_database(spark: SparkSession, root: str, url: str | None = None,
+                           schema: str = "TAXI", trip_table: str = "YELLOW_TRIPS",
+                           zone_table: str = "ZONES", batch_size: int = jdbc.DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Load parsed CSV trips and the zone lookup over JDBC; rows loaded and rejected per file.
+
+    Without a URL, an in-memory embedded Derby database inside the Spark
+    driver is used, which only this process can see.
+    """
+    raw = _raw(spark, root)
+    if url is None:
+        url = f"jdbc:derby:memory:cabflow_{fresh_work_dir(spark, 'db').rsplit('-', 1)[-1]};create=true"
+    judged = csv_lines.judge_lines(raw.csv_lines()).cache()
+    try:
+        columns = [f.name for f in schemas.YELLOW_CSV.fields]
+        records = judged.where("valid").select(*columns)
+        jdbc.create_schema_if_absent(spark, url, schema)
+        trips = f"{schema}.{trip_table}"
+        jdbc.replace_with_empty(records, url, trips)
+        jdbc.append_batches(records, url, trips, batch_size)
+        loaded = jdbc.read_query(spark, url, f"SELECT COUNT(*) AS N FROM {trips}").collect()[0][0]
+        jdbc.replace_table(raw.zones(), url, f"{schema}.{zone_table}")
+        counts = csv_lines.file_counts(judged).cache()
+        expected = counts.agg(F.sum("loaded_rows")).collect()[0][0] or 0
+        if int(loaded) != int(expected):
+            raise RuntimeError(f"database holds {loaded} trips, expected {expected}")
+        return counts
+    finally:
+        judged.unpersist()
+
+
+# -- landing and the warehouse -------------------------------------------------
+
+def _land_all(spark: SparkSession, raw: RawTrips) -> str:
+    work = fresh_work_dir(spark, "lake")
+    lake.land_services({s: [raw.table(t) for t in ts] for s, ts in lake.SERVICE_TABLES.items()}, work)
+    return work
+
+
+def monthly_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Conform and land every monthly file of the three services; rows per service and month."""
+    raw = _raw(spark, root)
+    work = _land_all(spark, raw)
+    return lake.landed_counts(spark, work, lake.SERVICE_TABLES)
+
+
+def month_replace(spark: SparkSession, root: str, service: str = "yellow", month: str = "2019-03") -> DataFrame:
+    """Land everything, then land one service-month again; rows per service and month afterwards."""
+    raw = _raw(spark, root)
+    work = _land_all(spark, raw)
+    lake.land_month([raw.table(t) for t in lake.SERVICE_TABLES[service]], service, month, work)
+    return lake.landed_counts(spark, work, lake.SERVICE_TABLES)
+
+
+_EXTERNAL_COLUMNS = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",
+                     "DOLocationID", "fare_amount", "total_amount", "source_month"]
+
+
+def _yellow_external(spark: SparkSession, raw: RawTrips) -> tuple[str, str, str]:
+    work = fresh_work_dir(spark, "lake")
+    lake.land_services({"yellow": [raw.table(t) for t in lake.SERVICE_TABLES["yellow"]]}, work)
+    db = fresh_database(spark, "warehouse")
+    schema = T.StructType(schemas.YELLOW.fields + [T.StructField("source_month", T.StringType())])
+    name = f"{db}.yellow_external"
+    warehouse.register_external(spark, name, lake.service_path(work, "yellow"), schema)
+    return work, db, name
+
+
+def external_table(spark: SparkSession, root: str) -> DataFrame:
+    """A table name over the landed yellow files, read in full."""
+    _, _, name = _yellow_external(spark, _raw(spark, root))
+    return spark.table(name).select(*_EXTERNAL_COLUMNS)
+
+
+def ctas_replace(spark: SparkSession, root: str) -> DataFrame:
+    """A managed copy of the external yellow table."""
+    _, db, name = _yellow_external(spark, _raw(spark, root))
+    managed = warehouse.replace_managed(spark, f"{db}.yellow_managed", spark.table(name))
+    return managed.select(*_EXTERNAL_COLUMNS)
+
+
+def distinct_pickup_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct pickup ids on the external table and on its managed copy."""
+    _, db, name = _yellow_external(spark, _raw(spark, root))
+    managed = warehouse.replace_managed(spark, f"{db}.yellow_managed", spark.table(name))
+
+    return (warehouse_queries.distinct_pickups(spark.table(name), "external")
+            .unionByName(warehouse_queries.distinct_pickups(managed, "managed")))
+
+
+def load_overwrite(spark: SparkSession, root: str, pattern: str = "source_month=*") -> DataFrame:
+    """Replace a table's contents with the landed green files matching ``pattern``."""
+    raw = _raw(spark, root)
+    work = fresh_work_dir(spark, "lake")
+    lake.land_services({"green": [raw.table("green_trips")]}, work)
+    base = lake.service_path(work, "green")
+    db = fresh_database(spark, "warehouse")
+    table = warehouse.load_overwrite(spark, f"{db}.green", f"{base}/{pattern}", base_path=base)
+    return table.select("VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID",
+                        "DOLocationID", "fare_amount", "total_amount", "trip_type",
+                        F.col("source_month").cast("string"))
+
+
+def _partitioned_yellow(spark: SparkSession, raw: RawTrips) -> DataFrame:
+    db = fresh_database(spark, "warehouse")
+    return warehouse.partition_by_date(raw.yellow(), f"{db}.yellow_by_dropoff", "tpep_dropoff_datetime",
+                                       "dropoff_date", "VendorID")
+
+
+def partition_cluster(spark: SparkSession, root: str) -> DataFrame:
+    """The yellow table rewritten partitioned by drop-off date, vendor-ordered within."""
+    t = _partitioned_yellow(spark, _raw(spark, root))
+    return t.select("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",
+                    "fare_amount", "dropoff_date")
+
+
+def vendors_in_range(spark: SparkSession, root: str, lo: str = "2019-03-01", hi: str = "2019-03-15") -> DataFrame:
+    """Distinct vendors with a drop-off from lo 00:00:00 to hi 00:00:00, read from the
+    date-partitioned table so that only those dates' partitions are scanned."""
+    t = _partitioned_yellow(spark, _raw(spark, root))
+    return warehouse.read_time_range(t, "tpep_dropoff_datetime", "dropoff_date", lo, hi).select("VendorID").distinct()
+
+
+def trip_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the yellow table (both layouts), repeats included."""
+    return warehouse_queries.trip_count(_raw(spark, root).yellow())
+
+
+def location_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup and drop-off location ids of every yellow row."""
+    return warehouse_queries.location_columns(_raw(spark, root).yellow())
+
+
+def zero_fare_count(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow rows whose fare is exactly zero."""
+    return warehouse_queries.zero_fare_count(_raw(spark, root).yellow())
+
+
+# -- audits ------------------------------------------------------------------
+
+def _trip_tables(raw: RawTrips) -> dict[str, DataFrame]:
+    return {t: raw.table(t) for t in ("yellow_trips", "yellow_trips_v2", "green_trips", "fhv_trips")}
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and NULL count per column of every delivered trip file."""
+    return audits.source_audit(_trip_tables(_raw(spark, root)))
+
+
+def late_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: pickups in, before and after the file's month."""
+    return audits.late_row_report(_trip_tables(_raw(spark, root)))
+
+
+def duplicate_trip_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per service and source month: rows staging removes and exact copies among them."""
+    raw = _raw(spark, root)
+    return audits.duplicate_report({
+        "yellow": (raw.yellow(), "tpep_pickup_datetime", [f.name for f in schemas.YELLOW.fields]),
+        "green": (raw.green(), "lpep_pickup_datetime", [f.name for f in schemas.GREEN.fields]),
+    })
+
+
+def trip_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Staged trips checked against plausibility rules; valid ones and quarantined ones stored apart."""
+    raw = _raw(spark, root)
+    staged = (models.stage_green(raw.green()).withColumn("service_type", F.lit("Green"))
+              .unionByName(models.stage_yellow(raw.yellow()).withColumn("service_type", F.lit("Yellow"))))
+    checked = audits.quality_checks(staged, models.dim_zones(raw.zones()))
+    work = fresh_work_dir(spark, "quality")
+    checked.write.mode("overwrite").parquet(work)
+    stored = spark.read.parquet(work)
+    db = fresh_database(spark, "quality")
+    store_table(stored.where("valid").drop("valid", "reasons"), f"{db}.clean_trips")
+    store_table(stored.where("NOT valid").drop("valid"), f"{db}.quarantined_trips")
+    return stored.select("service_type", "tripid", "valid", "reasons")
+
+
+def monthly_trip_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Staged trips per service and pickup month, with the rows that reach the fact tables."""
+    raw = _raw(spark, root)
+    dim = models.dim_zones(raw.zones())
+    green, yellow, fhv = (models.stage_green(raw.green()), models.stage_yellow(raw.yellow()),
+                          models.stage_fhv(raw.fhv()))
+    facts = models.fact_trips(green, yellow, dim)
+    return audits.monthly_trip_volume(
+        {"Yellow": yellow, "Green": green, "FHV": fhv},
+        {"Yellow": facts.where(F.col("service_type") == "Yellow"),
+         "Green": facts.where(F.col("service_type") == "Green"),
+         "FHV": models.dim_fhv_trips(fhv, dim)},
+    )

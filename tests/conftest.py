@@ -77,6 +77,8 @@ def _norm(v):
         return str(v.normalize()) if v != 0 else "0"
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
