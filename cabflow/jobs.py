@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabflow import schemas
-from cabflow.plans import audits, models, reports, warehouse_queries
+from cabflow.functions import source_month
+from cabflow.plans import analytics, audits, models, reports, warehouse_queries
 from cabflow.plans.storage import store_table
 from cabflow.session import fresh_database, fresh_work_dir, use_utc
 from cabflow.sources import csv_lines, jdbc, lake, warehouse
@@ -341,3 +342,97 @@ def monthly_trip_volume(spark: SparkSession, root: str) -> DataFrame:
          "Green": facts.where(F.col("service_type") == "Green"),
          "FHV": models.dim_fhv_trips(fhv, dim)},
     )
+
+
+# -- analytic reports ----------------------------------------------------------
+
+def _facts_and_dim(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    raw = _raw(spark, root)
+    dim = models.dim_zones(raw.zones())
+    return models.fact_trips(models.stage_green(raw.green()), models.stage_yellow(raw.yellow()), dim), dim
+
+
+def airport_trip_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share and revenue of trips touching an airport service zone per service and month."""
+    facts, dim = _facts_and_dim(spark, root)
+    return analytics.airport_trip_share(facts, dim)
+
+
+def busiest_routes_topk(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top k zone pairs by trips per service and month."""
+    return analytics.busiest_routes_topk(build_facts(_raw(spark, root)), k)
+
+
+def longest_trips_topk(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k longest trips per service and month."""
+    return analytics.longest_trips_topk(build_facts(_raw(spark, root)), k)
+
+
+def monthly_trip_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trips per service against the same month a year earlier."""
+    return analytics.monthly_trip_yoy_growth(build_facts(_raw(spark, root)))
+
+
+def rolling_7day_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue per service with a trailing seven-day sum."""
+    return analytics.rolling_7day_revenue(build_facts(_raw(spark, root)))
+
+
+def fhv_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire duration statistics per month and pickup borough."""
+    return analytics.fhv_duration_stats(build_fhv_facts(_raw(spark, root)))
+
+
+def zone_service_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow, green and for-hire pickups and shares per zone."""
+    raw = _raw(spark, root)
+    return analytics.zone_service_mix(build_facts(raw), build_fhv_facts(raw))
+
+
+def tip_percentage_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Card-paid trips per 5-point tip-percentage bucket, service and month."""
+    return analytics.tip_percentage_histogram(build_facts(_raw(spark, root)))
+
+
+def hourly_zone_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Pickups and revenue per zone, date and hour."""
+    return analytics.hourly_zone_demand(build_facts(_raw(spark, root)))
+
+
+def borough_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly borough-to-borough trips, revenue and mean distance per service."""
+    return analytics.borough_flow_matrix(build_facts(_raw(spark, root)))
+
+
+def revenue_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trips and money sums per service and payment description."""
+    return analytics.revenue_by_payment_type(build_facts(_raw(spark, root)))
+
+
+def average_speed_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and overall trip speed per service, pickup borough and month."""
+    return analytics.average_speed_by_borough(build_facts(_raw(spark, root)))
+
+
+def fhv_base_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips per normalized base and month."""
+    return analytics.fhv_base_monthly_volume(models.stage_fhv(_raw(spark, root).fhv()))
+
+
+def approx_distinct_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct zone pairs per service and source month over all raw rows."""
+    raw = _raw(spark, root)
+
+    def routes(df: DataFrame, service: str, pu: str, do: str) -> DataFrame:
+        return df.select(F.lit(service).alias("service"), source_month("source_file").alias("source_month"),
+                         F.col(pu).cast("long").alias("pu"), F.col(do).cast("long").alias("do"))
+
+    t = (routes(raw.yellow(), "yellow", "PULocationID", "DOLocationID")
+         .unionByName(routes(raw.green(), "green", "PULocationID", "DOLocationID"))
+         .unionByName(routes(raw.fhv(), "fhv", "PUlocationID", "DOlocationID")))
+    return analytics.approx_distinct_routes(t)
+
+
+def approx_zone_median_fare(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and sketch-based median fare per service and pickup zone."""
+    return analytics.approx_zone_median_fare(build_facts(_raw(spark, root)))
