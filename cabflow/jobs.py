@@ -13,11 +13,15 @@ from pyspark.sql import types as T
 
 from cabflow import schemas
 from cabflow.functions import source_month
-from cabflow.plans import analytics, audits, models, reports, warehouse_queries
+from cabflow.plans import analytics, audits, build, learning, models, reports, warehouse_queries
+from cabflow.operators import sketches
 from cabflow.plans.storage import store_table
 from cabflow.session import fresh_database, fresh_work_dir, use_utc
 from cabflow.sources import csv_lines, jdbc, lake, warehouse
-from cabflow.sources.tables import RawTrips
+from cabflow.operators.conform import conform
+from cabflow.sources.tables import RawTrips, table_path
+from cabflow.streaming import trips as stream_trips
+from cabflow.streaming.sources import stream_table
 
 
 def _raw(spark: SparkSession, root: str) -> RawTrips:
@@ -436,3 +440,119 @@ def approx_distinct_routes(spark: SparkSession, root: str) -> DataFrame:
 def approx_zone_median_fare(spark: SparkSession, root: str) -> DataFrame:
     """Trips and sketch-based median fare per service and pickup zone."""
     return analytics.approx_zone_median_fare(build_facts(_raw(spark, root)))
+
+
+def heavy_hitter_bases(spark: SparkSession, root: str, phi: float = 0.05) -> DataFrame:
+    """Dispatching bases with at least ``phi`` of staged for-hire trips, found in one pass."""
+    staged = models.stage_fhv(_raw(spark, root).fhv()).select(analytics.normalized_base().alias("base"))
+    hh = sketches.heavy_hitters(staged, "base", phi)
+    return hh.select("base", F.col("est_count").alias("est_trips"))
+
+
+def sampled_monthly_revenue(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Monthly revenue per service estimated from a Bernoulli sample of fact trips."""
+    facts = build_facts(_raw(spark, root)).select(
+        "service_type", F.year("pickup_datetime").cast("long").alias("year"),
+        F.month("pickup_datetime").cast("long").alias("month"), "total_amount")
+    est = sketches.sampled_sum(facts, ["service_type", "year", "month"], "total_amount", fraction, seed)
+    return est.select("service_type", "year", "month", F.col("sampled").alias("sampled_trips"),
+                      F.col("estimate").alias("est_revenue"), "low", "high")
+
+
+# -- whole builds and merges -----------------------------------------------------
+
+def build_models(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Build all nine models in dependency order and store them; rows per model."""
+    raw = _raw(spark, root)
+    db = fresh_database(spark, "build")
+    return build.build_models(spark, raw.green(), raw.yellow(), raw.fhv(), raw.zones(), db, limit)
+
+
+def fact_trips_merge(spark: SparkSession, root: str, month: str = "2020-06", buckets: int = 8) -> DataFrame:
+    """Facts built from every file except one month, then that month's facts merged in."""
+    raw = _raw(spark, root)
+    dim = models.dim_zones(raw.zones())
+
+    def facts_of(keep: bool) -> DataFrame:
+        green = build.month_of_files(raw.green(), month, keep)
+        yellow = build.month_of_files(raw.yellow(), month, keep)
+        return models.fact_trips(models.stage_green(green), models.stage_yellow(yellow), dim)
+
+    db = fresh_database(spark, "merge")
+    work = fresh_work_dir(spark, "facts")
+    table = f"{db}.fact_trips"
+    build.store_facts_bucketed(facts_of(False), table, f"{work}/v-initial", buckets)
+    merged = build.merge_month(spark, table, facts_of(True), work, buckets)
+    return merged.select("service_type", "tripid", "vendorid", "pickup_datetime", "pickup_borough",
+                         "dropoff_borough", "total_amount")
+
+
+# -- streaming -------------------------------------------------------------------
+
+def _yellow_streams(spark: SparkSession, root: str) -> list[DataFrame]:
+    raw = RawTrips(spark, root)
+    return [stream_table(spark, table_path(root, t), raw.table(t).schema) for t in ("yellow_trips", "yellow_trips_v2")]
+
+
+def streaming_trip_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow rows of both layouts ingested as streams into a partitioned sink, read back."""
+    use_utc(spark)
+    work = fresh_work_dir(spark, "stream-ingest")
+    q = stream_trips.ingest(stream_trips.conformed_yellow(_yellow_streams(spark, root)),
+                            f"{work}/sink", f"{work}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/sink").select(
+        "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
+        "total_amount", F.col("source_month").cast("string"))
+
+
+def streaming_trip_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow and green streams deduplicated on service, vendor and pickup time, read back."""
+    use_utc(spark)
+    stream_trips.use_rocksdb_state(spark)
+    work = fresh_work_dir(spark, "stream-dedup")
+    yellow = stream_trips.conformed_yellow(_yellow_streams(spark, root))
+    green_raw = RawTrips(spark, root).table("green_trips")
+    green = conform(stream_table(spark, table_path(root, "green_trips"), green_raw.schema), schemas.GREEN)
+    q = stream_trips.dedup(stream_trips.trip_keys(yellow, green), f"{work}/sink", f"{work}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/sink")
+
+
+def streaming_zone_counts(spark: SparkSession, root: str, lateness: str | None = None) -> DataFrame:
+    """Pickups and revenue per zone in 15-minute windows from a yellow stream, read back."""
+    use_utc(spark)
+    stream_trips.use_rocksdb_state(spark)
+    work = fresh_work_dir(spark, "stream-zones")
+    q = stream_trips.zone_counts(stream_trips.conformed_yellow(_yellow_streams(spark, root)),
+                                 f"{work}/sink", f"{work}/checkpoint", lateness=lateness)
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/sink")
+
+
+# -- zone flow graphs -------------------------------------------------------------
+
+def zone_flow_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of zones over the trip-weighted flow graph."""
+    facts, dim = _facts_and_dim(spark, root)
+    return analytics.zone_flow_pagerank(facts, dim)
+
+
+def zone_flow_components(spark: SparkSession, root: str, m: int = 1000) -> DataFrame:
+    """Connected groups of zones linked by at least m trips."""
+    facts, dim = _facts_and_dim(spark, root)
+    return analytics.zone_flow_components(facts, dim, m)
+
+
+# -- learned models ------------------------------------------------------------------
+
+def fare_estimate_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fare model trained on trips before mid-2020, with holdout error against a median baseline."""
+    work = fresh_work_dir(spark, "fare-model")
+    return learning.fare_estimate(build_facts(_raw(spark, root)), f"{work}/model")
+
+
+def tip_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
+    """Tip classifier for card-paid trips, with holdout AUC."""
+    work = fresh_work_dir(spark, "tip-model")
+    return learning.tip_likelihood(build_facts(_raw(spark, root)), f"{work}/model")

@@ -380,3 +380,33 @@ SELECT upper(regexp_replace(dispatching_base_num, '^\\s+|\\s+$', '', 'g')) AS ba
        count(*) AS trips, count(*) FILTER (WHERE sr_flag = 1) AS shared_rides,
        count(*) FILTER (WHERE pulocationid IS NOT NULL) AS with_pickup_zone
 FROM stage_fhv GROUP BY ALL"""
+
+
+# -- zone flow graphs -----------------------------------------------------------------
+
+def zone_flow_pagerank(facts: DataFrame, dim: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
+    """PageRank of known zones over the trip-weighted pickup-to-drop-off graph
+    (self-loops included), with the position by rank (ties by id)."""
+    from cabflow.operators.graph import pagerank
+    from cabflow.plans.models import known_zones
+    nodes = known_zones(dim).select(F.col("locationid").alias("id"))
+    edges = facts.groupBy(F.col("pickup_locationid").alias("src"), F.col("dropoff_locationid").alias("dst")) \
+        .agg(F.count(F.lit(1)).alias("weight"))
+    ranks = pagerank(nodes, edges, damping, tol)
+    w = Window.orderBy(F.col("rank").desc(), F.col("id").asc())
+    return ranks.select(F.col("id").alias("locationid"), "rank",
+                        F.row_number().over(w).cast("int").alias("position"))
+
+
+def zone_flow_components(facts: DataFrame, dim: DataFrame, m: int = 1000) -> DataFrame:
+    """Connected groups of known zones linked by at least ``m`` trips in either
+    direction together; every zone is a node, linked or not."""
+    from cabflow.operators.graph import connected_components
+    from cabflow.plans.models import known_zones
+    nodes = known_zones(dim).select(F.col("locationid").alias("id"))
+    pairs = facts.where(F.col("pickup_locationid") != F.col("dropoff_locationid")).select(
+        F.least("pickup_locationid", "dropoff_locationid").alias("a"),
+        F.greatest("pickup_locationid", "dropoff_locationid").alias("b"))
+    links = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("trips")).where(F.col("trips") >= m)
+    comps = connected_components(nodes, links.select("a", "b"))
+    return comps.select(F.col("id").alias("locationid"), "component", "component_size")
