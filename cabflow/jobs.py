@@ -556,3 +556,8 @@ def tip_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
     """Tip classifier for card-paid trips, with holdout AUC."""
     work = fresh_work_dir(spark, "tip-model")
     return learning.tip_likelihood(build_facts(_raw(spark, root)), f"{work}/model")
+
+
+def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow trips of the newer file layout forced into the fixed 19-column yellow schema."""
+    return conform(_raw(spark, root).table("yellow_trips_v2"), schemas.YELLOW)

@@ -279,3 +279,23 @@ STAGE_FHV_SQL = f"WITH {STAGE_FHV_STEPS_SQL} SELECT * FROM stage_fhv"
 DIM_ZONES_SQL = f"WITH {DIM_ZONES_STEPS_SQL} SELECT * FROM dim_zones"
 FACT_TRIPS_SQL = f"WITH {FACT_TRIPS_STEPS_SQL} SELECT * FROM fact_trips"
 DIM_FHV_TRIPS_SQL = f"WITH {DIM_FHV_TRIPS_STEPS_SQL} SELECT * FROM dim_fhv_trips"
+
+# The newer yellow layout conformed to the 19 yellow columns.
+CONFORM_SCHEMA_SQL = """
+SELECT CAST(VendorID AS DOUBLE) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance,
+       CAST(RatecodeID AS DOUBLE) AS RatecodeID, store_and_fwd_flag,
+       CAST(PULocationID AS DOUBLE) AS PULocationID, CAST(DOLocationID AS DOUBLE) AS DOLocationID,
+       CAST(payment_type AS DOUBLE) AS payment_type, fare_amount, extra, mta_tax, tip_amount,
+       tolls_amount, improvement_surcharge, total_amount,
+       CAST(NULL AS DOUBLE) AS congestion_surcharge, Airport_fee AS airport_fee
+FROM yellow_trips_v2"""
+
+# The 100 staged rows with the smallest trip ids of each service.
+STAGED_TEST_LIMIT_SQL = f"""
+WITH {STAGE_YELLOW_STEPS_SQL},{STAGE_GREEN_STEPS_SQL}
+SELECT * FROM (SELECT 'Green' AS service_type, tripid, vendorid, pickup_datetime, pickup_locationid,
+                      dropoff_locationid, total_amount FROM stage_green ORDER BY tripid LIMIT 100)
+UNION ALL
+SELECT * FROM (SELECT 'Yellow' AS service_type, tripid, vendorid, pickup_datetime, pickup_locationid,
+                      dropoff_locationid, total_amount FROM stage_yellow ORDER BY tripid LIMIT 100)"""

@@ -1,9 +1,9 @@
 """Streaming file sources over raw trip tables.
 
-A raw table is either a folder of Parquet files or a single Parquet file.
-A folder is read as is; new files dropped into it are picked up by later
-micro-batches.  A single file is read through a one-file glob, so that the
-stream sees exactly that file.
+A raw table is either a folder of Parquet files, a glob of files, or a
+single Parquet file.  A folder or glob is read as is; new files that appear
+are picked up by later micro-batches.  A single file is read through a
+one-file glob, so that the stream sees exactly that file.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
     """A streaming DataFrame over the Parquet table at ``path`` with a fixed schema."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if any(ch in path for ch in "*?[{"):
+        return reader.parquet(path)
     if _is_dir(spark, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
