@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from cabflow import schemas
 from cabflow.functions import source_month
-from cabflow.plans import analytics, audits, build, learning, models, reports, warehouse_queries
+from cabflow.plans import analytics, audits, build, learning, materialize, models, reports, warehouse_queries
 from cabflow.operators import sketches
 from cabflow.plans.storage import store_table
 from cabflow.session import fresh_database, fresh_work_dir, use_utc
@@ -29,12 +29,22 @@ def _raw(spark: SparkSession, root: str) -> RawTrips:
     return RawTrips(spark, root)
 
 
-def build_facts(raw: RawTrips) -> DataFrame:
+def compute_facts(raw: RawTrips) -> DataFrame:
     """The trip fact table computed from the raw tables."""
     dim = models.dim_zones(raw.zones())
     return models.fact_trips(models.stage_green(raw.green()), models.stage_yellow(raw.yellow()), dim)
 
 
+FACT_INPUTS = ("green_trips", "yellow_trips", "yellow_trips_v2", "taxi_zones")
+
+
+def build_facts(raw: RawTrips) -> DataFrame:
+    """The trip fact table of the raw tables, computed once per version of the
+    input files and read from the stored copy by later jobs."""
+    return materialize.reuse_or_build(raw.spark, "fact_trips", [table_path(raw.root, t) for t in FACT_INPUTS],
+                                      lambda: compute_facts(raw))
+
+
 def build_fhv_facts(raw: RawTrips) -> DataFrame:
     """The for-hire trip dimension computed from the raw tables."""
     return models.dim_fhv_trips(models.stage_fhv(raw.fhv()), models.dim_zones(raw.zones()))
@@ -352,8 +362,7 @@ def monthly_trip_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def _facts_and_dim(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     raw = _raw(spark, root)
-    dim = models.dim_zones(raw.zones())
-    return models.fact_trips(models.stage_green(raw.green()), models.stage_yellow(raw.yellow()), dim), dim
+    return build_facts(raw), models.dim_zones(raw.zones())
 
 
 def airport_trip_share(spark: SparkSession, root: str) -> DataFrame:

@@ -130,3 +130,22 @@ def test_jdbc_round_trip_on_embedded_derby(spark, tiny):
     z = jdbc.read_table(spark, url, "TAXI.ZONES")
     values = {(r["zone"], r["service_zone"]) for r in z.collect()}
     assert z.count() == 265 and ("NA", "N/A") in values
+
+
+def test_stored_table_follows_its_inputs(spark):
+    from cabflow.plans import materialize
+    src = fresh("inputs")
+    spark.range(5).write.parquet(f"{src}/t")
+    built = []
+
+    def make():
+        built.append(1)
+        return spark.read.parquet(f"{src}/t").selectExpr("id * 2 AS v")
+
+    a = materialize.reuse_or_build(spark, "doubled", [f"{src}/t"], make)
+    b = materialize.reuse_or_build(spark, "doubled", [f"{src}/t"], make)
+    assert len(built) == 1 and sorted(r[0] for r in b.collect()) == [0, 2, 4, 6, 8]
+    assert a.inputFiles() == b.inputFiles()
+    spark.range(5, 7).write.mode("append").parquet(f"{src}/t")
+    c = materialize.reuse_or_build(spark, "doubled", [f"{src}/t"], make)
+    assert len(built) == 2 and sorted(r[0] for r in c.collect()) == [0, 2, 4, 6, 8, 10, 12]

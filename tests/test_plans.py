@@ -24,13 +24,13 @@ def test_projection_reads_only_its_columns(spark, tiny):
 
 
 def test_report_date_range_reaches_the_scan(spark, tiny):
-    plan = plan_of(reports.quarterly_revenue(jobs.build_facts(RawTrips(spark, tiny))))
+    plan = plan_of(reports.quarterly_revenue(jobs.compute_facts(RawTrips(spark, tiny))))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "pickup_datetime" in line]
     assert scans and all("PushedFilters" in s and "pickup_datetime" in s.split("PushedFilters")[1] for s in scans)
 
 
 def test_zone_joins_are_broadcast_and_dedup_trims_before_the_shuffle(spark, tiny):
-    plan = plan_of(jobs.build_facts(RawTrips(spark, tiny)))
+    plan = plan_of(jobs.compute_facts(RawTrips(spark, tiny)))
     assert plan.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plan
     # One window group limit on each side of the shuffle, per service.
@@ -52,5 +52,18 @@ def test_exact_percentiles_aggregate_before_the_window(spark, tiny):
 
 
 def test_sketch_percentiles_merge_partial_sketches(spark, tiny):
-    plan = plan_of(reports.monthly_fare_percentiles(jobs.build_facts(RawTrips(spark, tiny))))
+    plan = plan_of(reports.monthly_fare_percentiles(jobs.compute_facts(RawTrips(spark, tiny))))
     assert "partial_percentile_approx" in plan
+
+
+def test_reports_read_the_stored_facts_pruned(spark, tiny):
+    raw = RawTrips(spark, tiny)
+    first = jobs.build_facts(raw)
+    again = jobs.build_facts(raw)
+    assert first.inputFiles() == again.inputFiles()
+    plan = plan_of(reports.quarterly_revenue(again))
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert len(scans) == 1
+    read = scans[0].split("ReadSchema: ")[1]
+    assert "total_amount" in read and "fare_amount" not in read and "tripid" not in read
+    assert "pickup_datetime" in scans[0].split("PushedFilters")[1]
