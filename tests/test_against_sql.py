@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cabflow import jobs
-from cabflow.plans import analytics, audits, build, models, reports, warehouse_queries
+from cabflow.plans import analytics, audits, blocks, build, models, reports, warehouse_queries
 from cabflow.sources import csv_lines
 from cabflow.streaming import trips as stream_trips
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
@@ -62,6 +62,68 @@ CASES = {
     "streaming_zone_counts": (jobs.streaming_zone_counts, stream_trips.STREAMING_ZONE_COUNTS_SQL),
 }
 
+# Single building blocks applied to whole raw tables.
+CASES.update({
+    "parquet_scan": (blocks.parquet_scan, blocks.PARQUET_SCAN_SQL),
+    "land_raw": (blocks.land_raw, blocks.LAND_RAW_SQL),
+    "seed_load": (blocks.seed_load, blocks.SEED_LOAD_SQL),
+    "create_namespace": (blocks.create_namespace, blocks.CREATE_NAMESPACE_SQL),
+    "empty_table_replace": (blocks.empty_table_replace, blocks.EMPTY_TABLE_REPLACE_SQL),
+    "jdbc_append": (blocks.jdbc_append, blocks.JDBC_APPEND_SQL),
+    "jdbc_replace": (blocks.jdbc_replace, blocks.JDBC_REPLACE_SQL),
+    "jdbc_query": (blocks.jdbc_query, blocks.JDBC_QUERY_SQL),
+    "table_scan": (blocks.table_scan, blocks.TABLE_SCAN_SQL),
+    "materialize_model": (blocks.materialize_model, blocks.MATERIALIZE_MODEL_SQL),
+    "project_rename": (blocks.project_rename, blocks.PROJECT_RENAME_SQL),
+    "star_extend": (blocks.star_extend, blocks.STAR_EXTEND_SQL),
+    "literal_columns": (blocks.literal_columns, blocks.LITERAL_COLUMNS_SQL),
+    "filter_not_null": (blocks.filter_not_null, blocks.FILTER_NOT_NULL_SQL),
+    "filter_compare": (blocks.filter_compare, blocks.FILTER_COMPARE_SQL),
+    "filter_ts_between": (blocks.filter_ts_between, blocks.FILTER_TS_BETWEEN_SQL),
+    "filter_date_range": (blocks.filter_date_range, blocks.FILTER_DATE_RANGE_SQL),
+    "filter_in": (blocks.filter_in, blocks.FILTER_IN_SQL),
+    "cte_chain": (blocks.cte_chain, blocks.CTE_CHAIN_SQL),
+    "left_join_zones": (blocks.left_join_zones, blocks.LEFT_JOIN_ZONES_SQL),
+    "join_pickup_dropoff": (blocks.join_pickup_dropoff, blocks.JOIN_PICKUP_DROPOFF_SQL),
+    "join_fhv_zones": (blocks.join_fhv_zones, blocks.JOIN_FHV_ZONES_SQL),
+    "count_rows": (blocks.count_rows, blocks.COUNT_ROWS_SQL),
+    "count_filtered": (blocks.count_filtered, blocks.COUNT_FILTERED_SQL),
+    "count_distinct": (blocks.count_distinct, blocks.COUNT_DISTINCT_SQL),
+    "group_count": (blocks.group_count, blocks.GROUP_COUNT_SQL),
+    "group_sum": (blocks.group_sum, blocks.GROUP_SUM_SQL),
+    "ratio_of_sums": (blocks.ratio_of_sums, blocks.RATIO_OF_SUMS_SQL),
+    "avg_flag": (blocks.avg_flag, blocks.AVG_FLAG_SQL),
+    "distinct_rows": (blocks.distinct_rows, blocks.DISTINCT_ROWS_SQL),
+    "dedup_row_number": (blocks.dedup_row_number, blocks.DEDUP_ROW_NUMBER_SQL),
+    "lag_prior_year": (blocks.lag_prior_year, blocks.LAG_PRIOR_YEAR_SQL),
+    "percentile_cont_window": (blocks.percentile_cont_window, blocks.PERCENTILE_CONT_WINDOW_SQL),
+    "rank_desc": (blocks.rank_desc, blocks.RANK_DESC_SQL),
+    "sort_keys": (blocks.sort_keys, blocks.SORT_KEYS_SQL),
+    "sort_desc": (blocks.sort_desc, blocks.SORT_DESC_SQL),
+    "nth_per_group": (blocks.nth_per_group, blocks.NTH_PER_GROUP_SQL),
+    "union_all": (blocks.union_all, blocks.UNION_ALL_SQL),
+    "safe_cast_int": (blocks.safe_cast_int, blocks.SAFE_CAST_INT_SQL),
+    "safe_cast_date": (blocks.safe_cast_date, blocks.SAFE_CAST_DATE_SQL),
+    "cast_numeric": (blocks.cast_numeric, blocks.CAST_NUMERIC_SQL),
+    "cast_timestamp": (blocks.cast_timestamp, blocks.CAST_TIMESTAMP_SQL),
+    "parse_timestamp": (blocks.parse_timestamp, blocks.PARSE_TIMESTAMP_SQL),
+    "date_of": (blocks.date_of_pickup, blocks.DATE_OF_SQL),
+    "extract_parts": (blocks.extract_parts, blocks.EXTRACT_PARTS_SQL),
+    "diff_seconds": (blocks.diff_seconds, blocks.DIFF_SECONDS_SQL),
+    "month_label": (blocks.month_label_of, blocks.MONTH_LABEL_SQL),
+    "string_replace": (blocks.string_replace, blocks.STRING_REPLACE_SQL),
+    "string_lower": (blocks.string_lower, blocks.STRING_LOWER_SQL),
+    "coalesce_default": (blocks.coalesce_default, blocks.COALESCE_DEFAULT_SQL),
+    "case_flag": (blocks.case_flag, blocks.CASE_FLAG_SQL),
+    "payment_description": (blocks.payment_type_description, blocks.PAYMENT_DESCRIPTION_SQL),
+    "round_to": (blocks.round_to, blocks.ROUND_TO_SQL),
+    "safe_divide": (blocks.safe_divide, blocks.SAFE_DIVIDE_SQL),
+    "growth_pct": (blocks.growth_pct, blocks.GROWTH_PCT_SQL),
+    "array_offset": (blocks.array_offset, blocks.ARRAY_OFFSET_SQL),
+    "surrogate_key": (blocks.surrogate_key_of, blocks.SURROGATE_KEY_SQL),
+    "test_limit": (jobs.staged_test_limit, models.STAGED_TEST_LIMIT_SQL),
+})
+
 # The odd tables carry NULLs, repeated rows and repeated keys; sf0.001 is a plain small scale.
 SCALES = ("sf0.001", "odd")
 

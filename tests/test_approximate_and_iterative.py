@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabflow import jobs, schemas
 from cabflow.operators import sketches
-from cabflow.plans import analytics, build, models, reports
+from cabflow.plans import analytics, blocks, build, models, reports
 from cabflow.sources.tables import RawTrips
 from cabflow.streaming import trips as stream_trips
 from cabflow.streaming.sources import stream_table
@@ -256,3 +256,15 @@ def test_conformed_streams_keep_the_layout(spark, tiny):
     s = stream_table(spark, f"{tiny}/yellow_trips_v2.parquet", raw.table("yellow_trips_v2").schema)
     conformed = stream_trips.conformed_yellow([s])
     assert conformed.columns == [f.name for f in schemas.YELLOW.fields] + ["source_month"]
+
+
+def test_block_quantiles_within_rank_bounds(spark, tiny):
+    got = blocks.approx_quantiles(spark, tiny).collect()
+    y = RawTrips(spark, tiny).yellow().withColumn("m", F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1))
+    groups = {}
+    for r in y.where(F.col("fare_amount").isNotNull()).select("m", "fare_amount").collect():
+        groups.setdefault(r[0], []).append(r[1])
+    assert len(got) == len(groups)
+    for r in got:
+        for name, q in (("p97", 0.97), ("p95", 0.95), ("p90", 0.90)):
+            assert _rank_ok(groups[r["source_month"]], r[name], q, 0.01)
