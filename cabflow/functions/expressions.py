@@ -68,9 +68,16 @@ def surrogate_key(*cols: Column | str) -> Column:
 
 
 def timestamp_text(col: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` text of a timestamp."""
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` text of a zone-less timestamp.
+
+    Built from calendar fields, so it does not pass through the session time
+    zone (a wall-clock time in a daylight-saving gap keeps its text).
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    micros = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    return F.when(c.isNotNull(), F.format_string(
+        "%s %02d:%02d:%02d.%06d", F.to_date(c).cast("string"), F.hour(c), F.minute(c),
+        F.floor(micros / 1_000_000).cast("long"), micros % 1_000_000))
 
 
 def payment_description(code: Column | str) -> Column:

@@ -269,9 +269,14 @@ def load_overwrite(spark: SparkSession, root: str, pattern: str = "source_month=
 
 
 def _partitioned_yellow(spark: SparkSession, raw: RawTrips) -> DataFrame:
+    """The yellow table partitioned by drop-off date, written once per version of
+    the yellow files and registered as a table over the stored files."""
+    path = materialize.stored_path(
+        spark, "yellow_by_dropoff", [table_path(raw.root, t) for t in lake.SERVICE_TABLES["yellow"]],
+        lambda folder: warehouse.write_date_partitioned(raw.yellow(), folder, "tpep_dropoff_datetime",
+                                                        "dropoff_date", "VendorID"))
     db = fresh_database(spark, "warehouse")
-    return warehouse.partition_by_date(raw.yellow(), f"{db}.yellow_by_dropoff", "tpep_dropoff_datetime",
-                                       "dropoff_date", "VendorID")
+    return warehouse.register_date_partitioned(spark, f"{db}.yellow_by_dropoff", path, "dropoff_date")
 
 
 def partition_cluster(spark: SparkSession, root: str) -> DataFrame:

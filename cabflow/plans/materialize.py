@@ -48,15 +48,25 @@ def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     return h.hexdigest()[:24]
 
 
-def reuse_or_build(spark: SparkSession, name: str, inputs: Iterable[str], build: Callable[[], DataFrame]) -> DataFrame:
-    """The table ``build()`` returns for the current version of ``inputs``, stored once."""
+def stored_path(spark: SparkSession, name: str, inputs: Iterable[str],
+                write: Callable[[str], None]) -> str:
+    """Folder holding what ``write(folder)`` stores for the current version of ``inputs``.
+
+    ``write`` runs only when no complete copy exists yet.
+    """
     root = checkpoint_root(spark).rstrip("/")
     final = f"{root}/cabflow-stored-{name}-{fingerprint(spark, inputs)}"
     fs, final_path = _fs(spark, final)
     if not fs.exists(final_path):
         staging = f"{root}/cabflow-staging-{name}-{uuid.uuid4().hex[:12]}"
-        build().write.mode("errorifexists").parquet(staging)
+        write(staging)
         _, staging_path = _fs(spark, staging)
         if not fs.rename(staging_path, final_path) and not fs.exists(final_path):
             raise RuntimeError(f"could not store {name} at {final}")
-    return spark.read.parquet(final)
+    return final
+
+
+def reuse_or_build(spark: SparkSession, name: str, inputs: Iterable[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``build()`` returns for the current version of ``inputs``, stored once."""
+    path = stored_path(spark, name, inputs, lambda folder: build().write.mode("errorifexists").parquet(folder))
+    return spark.read.parquet(path)

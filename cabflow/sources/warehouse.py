@@ -43,6 +43,33 @@ def load_overwrite(spark: SparkSession, name: str, path: str, base_path: str | N
     return store_table(reader.load(path), name)
 
 
+def date_layout(df: DataFrame, ts_col: str, date_col: str, cluster_col: str,
+                partitions: int | None = None) -> DataFrame:
+    """``df`` with ``date_col = to_date(ts_col)``, range-partitioned on (date,
+    cluster column, timestamp) and sorted by date and cluster column within
+    each task, ready to be written partitioned by date."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.withColumn(date_col, F.to_date(F.col(ts_col)))
+              .repartitionByRange(n, F.col(date_col), F.col(cluster_col), F.col(ts_col))
+              .sortWithinPartitions(date_col, cluster_col))
+
+
+def write_date_partitioned(df: DataFrame, path: str, ts_col: str, date_col: str, cluster_col: str,
+                           partitions: int | None = None) -> None:
+    """Write ``df`` to ``path`` as Parquet, one folder per ``date_col`` (see ``date_layout``)."""
+    date_layout(df, ts_col, date_col, cluster_col, partitions).write.mode("overwrite") \
+        .partitionBy(date_col).parquet(path)
+
+
+def register_date_partitioned(spark: SparkSession, name: str, path: str, date_col: str) -> DataFrame:
+    """Register table ``name`` over date-partitioned Parquet files and load its partitions."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return spark.table(name)
+
+
 def partition_by_date(
     df: DataFrame,
     name: str,
@@ -59,11 +86,7 @@ def partition_by_date(
     date partition therefore holds files ordered by the cluster column, which
     lets Parquet row-group statistics skip data on that column.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = (df.withColumn(date_col, F.to_date(F.col(ts_col)))
-              .repartitionByRange(n, F.col(date_col), F.col(cluster_col), F.col(ts_col))
-              .sortWithinPartitions(date_col, cluster_col))
+    laid = date_layout(df, ts_col, date_col, cluster_col, partitions)
     return store_table(laid, name, partition_by=[date_col])
 
 

@@ -220,3 +220,17 @@ def test_staged_sample_takes_lowest_ids(spark):
     ids = sorted(r[0] for r in staged.select("tripid").collect())
     assert staged.count() == 150
     assert sorted(r[0] for r in models.staged_sample(staged, 100).select("tripid").collect()) == ids[:100]
+
+
+def test_trip_id_ignores_session_zone(spark):
+    from cabflow.functions.expressions import timestamp_text
+    df = spark.createDataFrame([(TS(2019, 3, 10, 2, 30, 5, 120000),)], "t timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        texts = []
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            texts.append(df.select(timestamp_text("t")).collect()[0][0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert texts == ["2019-03-10 02:30:05.120000"] * 2

@@ -67,3 +67,28 @@ def test_reports_read_the_stored_facts_pruned(spark, tiny):
     read = scans[0].split("ReadSchema: ")[1]
     assert "total_amount" in read and "fare_amount" not in read and "tripid" not in read
     assert "pickup_datetime" in scans[0].split("PushedFilters")[1]
+
+
+def test_drop_off_range_reads_only_matching_dates(spark, tiny):
+    plan = plan_of(jobs.vendors_in_range(spark, tiny))
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert len(scans) == 1 and "PartitionFilters" in scans[0]
+    filters = scans[0].split("PartitionFilters: ")[1].split("]")[0]
+    assert "dropoff_date" in filters and "2019-03-01" in filters and "2019-03-15" in filters
+
+
+def test_merge_shuffles_only_the_incoming_month(spark, tiny):
+    import tempfile
+    import uuid
+
+    from cabflow.plans import build
+    raw = RawTrips(spark, tiny)
+    facts = jobs.compute_facts(raw)
+    db = f"p_{uuid.uuid4().hex[:8]}"
+    root = tempfile.mkdtemp(prefix="cabflow-bucketed-")
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{root}/db'")
+    stored = build.store_facts_bucketed(facts, f"{db}.f", f"{root}/v0", 8)
+    incoming = facts.where("service_type = 'Green'").select(*build.MERGE_KEYS)
+    plan = plan_of(stored.join(incoming, build.MERGE_KEYS, "left_anti"))
+    stored_side = plan.split("SortMergeJoin")[1].split("+- Sort")[0]
+    assert "Exchange" not in stored_side and f"{db}.f" in stored_side
