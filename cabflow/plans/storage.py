@@ -10,10 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The folder holding a catalog table's files, if it has one."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if row[0] == "Location":
+            return row[1].rstrip("/")
+    return None
+
+
 def _reads_table(df: DataFrame, table: str) -> bool:
-    plan = df._jdf.queryExecution().analyzed().toString().lower()
-    short = table.split(".")[-1].lower()
-    return f"`{short}`" in plan or f".{short}" in plan or f" {short}," in plan
+    location = table_location(df.sparkSession, table)
+    if not location:
+        return False
+    return any(f == location or f.startswith(location + "/") for f in df.inputFiles())
 
 
 def store_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
