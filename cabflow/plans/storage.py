@@ -18,11 +18,19 @@ def table_location(spark: SparkSession, table: str) -> str | None:
     return None
 
 
+def _normal(path: str) -> str:
+    """A path without a local-file scheme and with single leading slash, for comparison."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return path.rstrip("/")
+
+
 def _reads_table(df: DataFrame, table: str) -> bool:
     location = table_location(df.sparkSession, table)
     if not location:
         return False
-    return any(f == location or f.startswith(location + "/") for f in df.inputFiles())
+    location = _normal(location)
+    return any(_normal(f) == location or _normal(f).startswith(location + "/") for f in df.inputFiles())
 
 
 def store_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
