@@ -63,11 +63,14 @@ def write_date_partitioned(df: DataFrame, path: str, ts_col: str, date_col: str,
 
 
 def register_date_partitioned(spark: SparkSession, name: str, path: str, date_col: str) -> DataFrame:
-    """Register table ``name`` over date-partitioned Parquet files and load its partitions."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    return spark.table(name)
+    """Register table ``name`` over date-partitioned Parquet files.
+
+    The table is declared with its schema but no catalog partitions, so the
+    date folders are discovered when it is read (no per-partition catalog
+    entries to load) and filters on ``date_col`` still prune them.
+    """
+    schema = spark.read.parquet(path).schema
+    return register_external(spark, name, path, schema)
 
 
 def partition_by_date(

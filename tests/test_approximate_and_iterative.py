@@ -268,3 +268,29 @@ def test_block_quantiles_within_rank_bounds(spark, tiny):
     for r in got:
         for name, q in (("p97", 0.97), ("p95", 0.95), ("p90", 0.90)):
             assert _rank_ok(groups[r["source_month"]], r[name], q, 0.01)
+
+
+def test_streaming_dedup_remembers_keys_across_restarts(spark, tiny):
+    raw = RawTrips(spark, tiny).table("green_trips")
+    inbox = tempfile.mkdtemp(prefix="cabflow-inbox-")
+    work = tempfile.mkdtemp(prefix="cabflow-dedup-")
+    files = [r[0] for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
+    yellow_dir = tempfile.mkdtemp(prefix="cabflow-noyellow-")
+    spark.createDataFrame([], schemas.YELLOW).write.parquet(f"{yellow_dir}/y")
+
+    def run():
+        green = stream_table(spark, f"{inbox}/*/*.parquet", raw.schema)
+        yellow = stream_table(spark, f"{yellow_dir}/y", schemas.YELLOW)
+        keyed = stream_trips.trip_keys(yellow, green)
+        stream_trips.dedup(keyed, f"{work}/sink", f"{work}/ck").awaitTermination()
+        return spark.read.parquet(f"{work}/sink")
+
+    # Every file is delivered twice, in two runs, so the second run sees only known keys.
+    raw.write.parquet(f"{inbox}/first")
+    once = run().count()
+    raw.write.parquet(f"{inbox}/again")
+    out = run()
+    keys = out.select("service_type", "vendorid", "pickup_datetime")
+    assert out.count() == once == keys.distinct().count()
+    assert once == models.stage_green(RawTrips(spark, tiny).green()).count()
+    assert files
