@@ -35,9 +35,12 @@ def pagerank(
     out-edges r(a) / N), iterated from the uniform vector until no rank moves
     by more than ``tol``.  Edges must join nodes; the ranks sum to 1.
 
-    Each step reads the previous ranks once: the mass of nodes without
-    out-edges is a window sum over the node table (one row per node), so the
-    plan grows linearly between checkpoints.
+    Each step reads the previous ranks once: the rank table (one row per node,
+    broadcast after a size check) is joined to the edge shares, which include
+    a zero-weight self-edge per node so that every node receives a row, and
+    the mass of nodes without out-edges travels along as a window sum.  A step
+    is one broadcast join and one aggregation; the plan grows linearly between
+    checkpoints.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -45,25 +48,26 @@ def pagerank(
         raise ValueError("pagerank keeps one row per node in the per-step window; too many nodes")
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("__out"))
-    share = (edges.join(out_w, "src")
-             .select("src", "dst", (F.col("weight").cast("double") / F.col("__out")).alias("__p"))
-             .checkpoint())
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("__has_out"))
-    base = (nodes.select("id").join(has_out, "id", "left")
-            .select("id", F.col("__has_out").isNotNull().alias("__has_out")).checkpoint())
-    ranks = base.select("id", "__has_out", F.lit(1.0 / n).alias("rank"))
+    flags = nodes.select("id").join(has_out, "id", "left").select(
+        "id", F.col("__has_out").isNotNull().alias("__has_out"))
+    shares = (edges.join(out_w, "src")
+              .select("src", "dst", (F.col("weight").cast("double") / F.col("__out")).alias("__p"))
+              .unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("__p")))
+              .checkpoint())
+    ranks = flags.select("id", "__has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     everything = Window.partitionBy()
 
     def step(r: DataFrame) -> DataFrame:
         r = r.withColumn("__dm", F.sum(F.when(~F.col("__has_out"), F.col("rank")).otherwise(0.0)).over(everything))
-        sent = (F.broadcast(r.select(F.col("id").alias("src"), "rank", "__dm"))
-                .join(share, "src", "left")
-                .select(F.col("dst").alias("id"), (F.col("rank") * F.col("__p")).alias("__in"), "__dm"))
-        received = sent.groupBy("id").agg(F.sum("__in").alias("__in"), F.max("__dm").alias("__dm"))
-        nxt = base.join(received, "id", "left").withColumn("__dm", F.max("__dm").over(everything))
-        new_rank = F.lit((1 - damping) / n) + F.lit(damping) * (
-            F.coalesce(F.col("__in"), F.lit(0.0)) + F.col("__dm") / F.lit(n))
-        return nxt.select("id", "__has_out", new_rank.alias("rank"))
+        sent = (F.broadcast(r.select(F.col("id").alias("src"), "rank", "__dm", "__has_out"))
+                .join(shares, "src")
+                .select(F.col("dst").alias("id"), (F.col("rank") * F.col("__p")).alias("__in"), "__dm",
+                        F.when(F.col("src") == F.col("dst"), F.col("__has_out")).alias("__self_has_out")))
+        received = sent.groupBy("id").agg(F.sum("__in").alias("__in"), F.max("__dm").alias("__dm"),
+                                          F.max("__self_has_out").alias("__has_out"))
+        new_rank = F.lit((1 - damping) / n) + F.lit(damping) * (F.col("__in") + F.col("__dm") / F.lit(n))
+        return received.select("id", "__has_out", new_rank.alias("rank"))
 
     done = 0
     while done < max_iter:
