@@ -69,3 +69,48 @@ def fresh_database(spark: SparkSession, label: str) -> str:
     name = f"cabflow_{label}_{uuid.uuid4().hex[:8]}".replace("-", "_")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
+
+
+# Target bytes of shuffle data per reduce task, and of input per scan task.
+SHUFFLE_BYTES_PER_PARTITION = 256 * 1024 * 1024
+SCAN_BYTES_PER_PARTITION = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths``, from file-system metadata."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            total += fs.getContentSummary(p).getLength()
+    return total
+
+
+def recommended_settings(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """Shuffle and scan settings sized to the input.
+
+    Shuffle partitions start at about one per 256 MB of input (Parquet
+    expands when decoded, so this leaves head-room) and at least one per core;
+    adaptive execution then merges small partitions and splits skewed ones
+    at run time.
+    """
+    total = input_bytes(spark, paths)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(cores, -(-total // SHUFFLE_BYTES_PER_PARTITION))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(SCAN_BYTES_PER_PARTITION),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set each runtime SQL setting on the session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

@@ -38,3 +38,11 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
         assert sorted(rows_of_spark(facts(split)), key=str) == base
         q = sorted(rows_of_spark(reports.quarterly_revenue(facts(split))), key=str)
         assert q == sorted(rows_of_spark(reports.quarterly_revenue(facts(None))), key=str)
+
+
+def test_recommended_settings_scale_with_input(spark, tiny):
+    from cabflow.session import recommended_settings
+    from cabflow.sources.tables import table_path
+    small = recommended_settings(spark, [table_path(tiny, "yellow_trips")])
+    assert int(small["spark.sql.shuffle.partitions"]) == spark.sparkContext.defaultParallelism
+    assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
