@@ -432,6 +432,11 @@ def average_speed_by_borough(spark: SparkSession, root: str) -> DataFrame:
     return analytics.average_speed_by_borough(build_facts(_raw(spark, root)))
 
 
+def route_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and p90 trip duration per service, month and zone pair."""
+    return analytics.route_duration_percentiles(build_facts(_raw(spark, root)))
+
+
 def fhv_base_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     """For-hire trips per normalized base and month."""
     return analytics.fhv_base_monthly_volume(models.stage_fhv(_raw(spark, root).fhv()))

@@ -237,6 +237,23 @@ def approx_zone_median_fare(facts: DataFrame, accuracy: int = 10_000) -> DataFra
     return counts.join(med, keys).select(*keys, "trips", F.col("median_fare").cast(MONEY))
 
 
+def route_duration_percentiles(facts: DataFrame) -> DataFrame:
+    """Per service, pickup month and (pickup, drop-off) zone pair: trips with a
+    drop-off and the exact interpolated median and p90 duration in seconds.
+
+    Durations come from whole seconds, so zero and negative ones count.  Values
+    are counted per (route, duration) before any window runs, so a busy route
+    never gathers its trips in one task.
+    """
+    t = facts.where(F.col("dropoff_datetime").isNotNull()).select(
+        "service_type", *_ym(), "pickup_locationid", "dropoff_locationid",
+        duration_seconds("pickup_datetime", "dropoff_datetime").alias("duration"))
+    keys = ["service_type", "year", "month", "pickup_locationid", "dropoff_locationid"]
+    counts = t.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
+    p = continuous_percentiles(t, keys, "duration", {"p50_seconds": 0.5, "p90_seconds": 0.9})
+    return counts.join(p, keys).select(*keys, "trips", "p50_seconds", "p90_seconds")
+
+
 # -- the exact reports in plain SQL over the raw tables (DuckDB dialect) -----------
 
 _YM = "CAST(year(pickup_datetime) AS BIGINT) AS year, CAST(month(pickup_datetime) AS BIGINT) AS month"
@@ -410,3 +427,13 @@ def zone_flow_components(facts: DataFrame, dim: DataFrame, m: int = 1000) -> Dat
     links = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("trips")).where(F.col("trips") >= m)
     comps = connected_components(nodes, links.select("a", "b"))
     return comps.select(F.col("id").alias("locationid"), "component", "component_size")
+
+ROUTE_DURATION_PERCENTILES_SQL = f"""
+WITH {FACT_TRIPS_STEPS_SQL},
+d AS (SELECT service_type, {_YM}, pickup_locationid, dropoff_locationid,
+             date_diff('second', date_trunc('second', pickup_datetime),
+                       date_trunc('second', dropoff_datetime)) AS duration
+      FROM fact_trips WHERE dropoff_datetime IS NOT NULL)
+SELECT service_type, year, month, pickup_locationid, dropoff_locationid, count(*) AS trips,
+       quantile_cont(duration, 0.5) AS p50_seconds, quantile_cont(duration, 0.9) AS p90_seconds
+FROM d GROUP BY ALL"""

@@ -57,6 +57,7 @@ CASES = {
     "revenue_by_payment_type": (jobs.revenue_by_payment_type, analytics.REVENUE_BY_PAYMENT_TYPE_SQL),
     "average_speed_by_borough": (jobs.average_speed_by_borough, analytics.AVERAGE_SPEED_BY_BOROUGH_SQL),
     "fhv_base_monthly_volume": (jobs.fhv_base_monthly_volume, analytics.FHV_BASE_MONTHLY_VOLUME_SQL),
+    "route_duration_percentiles": (jobs.route_duration_percentiles, analytics.ROUTE_DURATION_PERCENTILES_SQL),
     "build_models": (jobs.build_models, build.BUILD_MODELS_SQL),
     "streaming_trip_ingest": (jobs.streaming_trip_ingest, stream_trips.STREAMING_TRIP_INGEST_SQL),
     "streaming_zone_counts": (jobs.streaming_zone_counts, stream_trips.STREAMING_ZONE_COUNTS_SQL),
