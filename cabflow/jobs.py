@@ -268,15 +268,20 @@ def load_overwrite(spark: SparkSession, root: str, pattern: str = "source_month=
                         F.col("source_month").cast("string"))
 
 
-def _partitioned_yellow(spark: SparkSession, raw: RawTrips) -> DataFrame:
-    """The yellow table partitioned by drop-off date, written once per version of
-    the yellow files and registered as a table over the stored files."""
-    path = materialize.stored_path(
+def _yellow_by_dropoff_path(spark: SparkSession, raw: RawTrips) -> str:
+    """Folder of the yellow table partitioned by drop-off date, written once per
+    version of the yellow files."""
+    return materialize.stored_path(
         spark, "yellow_by_dropoff", [table_path(raw.root, t) for t in lake.SERVICE_TABLES["yellow"]],
         lambda folder: warehouse.write_date_partitioned(raw.yellow(), folder, "tpep_dropoff_datetime",
                                                         "dropoff_date", "VendorID"))
+
+
+def _partitioned_yellow(spark: SparkSession, raw: RawTrips) -> DataFrame:
+    """The date-partitioned yellow table, registered over the stored files."""
     db = fresh_database(spark, "warehouse")
-    return warehouse.register_date_partitioned(spark, f"{db}.yellow_by_dropoff", path, "dropoff_date")
+    return warehouse.register_date_partitioned(spark, f"{db}.yellow_by_dropoff",
+                                               _yellow_by_dropoff_path(spark, raw), "dropoff_date")
 
 
 def partition_cluster(spark: SparkSession, root: str) -> DataFrame:
@@ -288,9 +293,10 @@ def partition_cluster(spark: SparkSession, root: str) -> DataFrame:
 
 def vendors_in_range(spark: SparkSession, root: str, lo: str = "2019-03-01", hi: str = "2019-03-15") -> DataFrame:
     """Distinct vendors with a drop-off from lo 00:00:00 to hi 00:00:00, read from the
-    date-partitioned table so that only those dates' partitions are scanned."""
-    t = _partitioned_yellow(spark, _raw(spark, root))
-    return warehouse.read_time_range(t, "tpep_dropoff_datetime", "dropoff_date", lo, hi).select("VendorID").distinct()
+    date-partitioned table: only the folders of dates lo..hi are listed and scanned."""
+    raw = _raw(spark, root)
+    dates = warehouse.read_date_folders(spark, _yellow_by_dropoff_path(spark, raw), "dropoff_date", lo, hi)
+    return warehouse.read_time_range(dates, "tpep_dropoff_datetime", "dropoff_date", lo, hi).select("VendorID").distinct()
 
 
 def trip_count(spark: SparkSession, root: str) -> DataFrame:

@@ -93,6 +93,28 @@ def partition_by_date(
     return store_table(laid, name, partition_by=[date_col])
 
 
+def read_date_folders(spark: SparkSession, path: str, date_col: str, lo: str, hi: str) -> DataFrame:
+    """Rows of a dataset partitioned by ``date_col`` from the folders dated lo..hi only.
+
+    The folder names come from one listing of the dataset's top folder, so a
+    range query never lists or opens the other dates' folders.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{date_col}="
+    folders = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and lo <= name[len(prefix):] <= hi:
+            folders.append(status.getPath().toString())
+    if not folders:
+        any_folder = next(s.getPath().toString() for s in fs.listStatus(root)
+                          if s.isDirectory() and s.getPath().getName().startswith(prefix))
+        return spark.read.option("basePath", path).parquet(any_folder).limit(0)
+    return spark.read.option("basePath", path).parquet(*folders)
+
+
 def read_time_range(table: DataFrame, ts_col: str, date_col: str, lo: str, hi: str) -> DataFrame:
     """Rows with ``lo 00:00:00 <= ts_col <= hi 00:00:00`` (dates meaning their midnight).
 
