@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions import source_month
@@ -40,7 +40,12 @@ def build_models(
     database: str,
     limit: int | None = None,
 ) -> DataFrame:
-    """Build and store all nine models; one row per model with its row count."""
+    """Build and store all nine models; one row per model with its row count.
+
+    The staged views are counted while the fact table is written (observed
+    metrics), so the deduplication runs once per build rather than once more
+    per count.
+    """
     use_utc(spark)
     green = models.stage_green(raw_green)
     yellow = models.stage_yellow(raw_yellow)
@@ -52,10 +57,13 @@ def build_models(
         "stage_yellow": store_view(yellow, f"{database}_stage_yellow"),
         "stage_fhv": store_view(models.stage_fhv(raw_fhv), f"{database}_stage_fhv"),
     }
+    seen = {name: Observation(f"{name}_{uuid.uuid4().hex[:8]}") for name in ("stage_green", "stage_yellow")}
+    observed = {name: built[name].observe(obs, F.count(F.lit(1)).alias("rows")) for name, obs in seen.items()}
     built["dim_zones"] = store_table(models.dim_zones(zones), f"{database}.dim_zones")
     built["fact_trips"] = store_table(
-        models.fact_trips(built["stage_green"], built["stage_yellow"], built["dim_zones"]),
+        models.fact_trips(observed["stage_green"], observed["stage_yellow"], built["dim_zones"]),
         f"{database}.fact_trips")
+    staged_rows = {name: obs.get["rows"] for name, obs in seen.items()}
     built["dim_fhv_trips"] = store_view(
         models.dim_fhv_trips(built["stage_fhv"], built["dim_zones"]), f"{database}_dim_fhv_trips")
     built["quarterly_revenue"] = store_table(
@@ -64,7 +72,7 @@ def build_models(
         reports.monthly_fare_percentiles(built["fact_trips"]), f"{database}.monthly_fare_percentiles")
     built["fhv_traveltime_p90"] = store_table(
         reports.fhv_traveltime_p90(built["dim_fhv_trips"]), f"{database}.fhv_traveltime_p90")
-    counts = [(name, built[name].count()) for name in MODEL_ORDER]
+    counts = [(name, staged_rows[name] if name in staged_rows else built[name].count()) for name in MODEL_ORDER]
     return spark.createDataFrame(counts, "model string, rows bigint")
 
 

@@ -46,3 +46,20 @@ def test_recommended_settings_scale_with_input(spark, tiny):
     small = recommended_settings(spark, [table_path(tiny, "yellow_trips")])
     assert int(small["spark.sql.shuffle.partitions"]) == spark.sparkContext.defaultParallelism
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_build_counts_match_the_models(spark, tiny):
+    import uuid
+
+    from cabflow.plans import build
+    raw = RawTrips(spark, tiny)
+    for limit in (None, 100):
+        db = f"b_{uuid.uuid4().hex[:8]}"
+        spark.sql(f"CREATE DATABASE {db}")
+        counts = {r["model"]: r["rows"] for r in
+                  build.build_models(spark, raw.green(), raw.yellow(), raw.fhv(), raw.zones(), db, limit).collect()}
+        green = models.stage_green(raw.green())
+        expected = green.count() if limit is None else min(limit, green.count())
+        assert counts["stage_green"] == expected
+        assert counts["fact_trips"] == spark.table(f"{db}.fact_trips").count()
+        assert list(counts) == list(build.MODEL_ORDER)
