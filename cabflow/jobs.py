@@ -38,11 +38,17 @@ def compute_facts(raw: RawTrips) -> DataFrame:
 FACT_INPUTS = ("green_trips", "yellow_trips", "yellow_trips_v2", "taxi_zones")
 
 
+def stored_facts_path(raw: RawTrips) -> str:
+    """Folder of the trip fact table, written once per version of the input files."""
+    return materialize.stored_path(
+        raw.spark, "fact_trips", [table_path(raw.root, t) for t in FACT_INPUTS],
+        lambda folder: compute_facts(raw).write.mode("errorifexists").parquet(folder))
+
+
 def build_facts(raw: RawTrips) -> DataFrame:
     """The trip fact table of the raw tables, computed once per version of the
     input files and read from the stored copy by later jobs."""
-    return materialize.reuse_or_build(raw.spark, "fact_trips", [table_path(raw.root, t) for t in FACT_INPUTS],
-                                      lambda: compute_facts(raw))
+    return raw.spark.read.parquet(stored_facts_path(raw))
 
 
 def build_fhv_facts(raw: RawTrips) -> DataFrame:
@@ -75,10 +81,12 @@ def dim_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_trips(spark: SparkSession, root: str) -> DataFrame:
-    """The trip fact table, stored as a table."""
+    """The trip fact table, stored once and registered as a catalog table over its files."""
     raw = _raw(spark, root)
+    path = stored_facts_path(raw)
     db = fresh_database(spark, "models")
-    return store_table(build_facts(raw), f"{db}.fact_trips")
+    schema = spark.read.parquet(path).schema
+    return warehouse.register_external(spark, f"{db}.fact_trips", path, schema)
 
 
 def dim_fhv_trips(spark: SparkSession, root: str) -> DataFrame:
