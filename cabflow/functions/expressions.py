@@ -75,9 +75,13 @@ def timestamp_text(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     micros = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
-    return F.when(c.isNotNull(), F.format_string(
-        "%s %02d:%02d:%02d.%06d", F.to_date(c).cast("string"), F.hour(c), F.minute(c),
-        F.floor(micros / 1_000_000).cast("long"), micros % 1_000_000))
+
+    def two(v: Column) -> Column:
+        return F.lpad(v.cast("string"), 2, "0")
+
+    return F.concat(
+        F.to_date(c).cast("string"), F.lit(" "), two(F.hour(c)), F.lit(":"), two(F.minute(c)), F.lit(":"),
+        two(F.floor(micros / 1_000_000)), F.lit("."), F.lpad((micros % 1_000_000).cast("string"), 6, "0"))
 
 
 def payment_description(code: Column | str) -> Column:
