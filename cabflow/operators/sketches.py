@@ -18,7 +18,7 @@ import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,9 +55,9 @@ def frequent_items(df: DataFrame, item: str, k: int) -> DataFrame:
     ])
     parts = df.select(F.col(item).cast("string").alias("item")).mapInPandas(_misra_gries(k), schema)
     merged = parts.groupBy("item", "is_total").agg(F.sum("count").alias("est"))
-    # One total row and at most k rows per task: a bounded set for the global window.
-    total = F.sum(F.when(F.col("is_total"), F.col("est"))).over(Window.partitionBy())
-    return merged.withColumn("total", total).where(~F.col("is_total")).select("item", "est", "total")
+    # The row total is a one-value scalar subquery over the per-task total rows.
+    total = merged.where(F.col("is_total")).agg(F.sum("est")).scalar()
+    return merged.where(~F.col("is_total")).select("item", "est", total.alias("total"))
 
 
 def heavy_hitters(df: DataFrame, item: str, phi: float, eps: float = 0.01) -> DataFrame:
