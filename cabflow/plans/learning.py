@@ -3,8 +3,9 @@
 Both train with Spark ML on trips picked up before a cut-off date and are
 evaluated on later trips, so the score reflects predicting the future rather
 than memorising it.  Feature preparation is DataFrame expressions; training
-and scoring are distributed by Spark ML, and the fitted pipeline is saved so
-that other jobs can load it and score new trips.
+and scoring are distributed by Spark ML, and the fitted pipeline is saved to
+a new path (an existing path is never replaced) so that other jobs can load
+it and score new trips.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def fare_estimate(facts: DataFrame, model_path: str, split_date: str = SPLIT_DAT
                      seed=seed, lossType="absolute"),
     ])
     model = pipe.fit(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     scored = PipelineModel.load(model_path).transform(test)
     medians = continuous_percentiles(train, ["service_type"], "label", {"median_fare": 0.5})
     scored = scored.join(F.broadcast(medians), "service_type", "left")
@@ -130,11 +131,14 @@ def tip_likelihood(facts: DataFrame, model_path: str, split_date: str = SPLIT_DA
     se = null_auc_standard_error(positives, int(counts["n"]) - positives)
     best_reg, best_auc = TIP_REGULARIZATION[-1], 0.5 + z * se
     for reg in TIP_REGULARIZATION[:-1]:
-        auc = _auc(_tip_pipeline(reg).fit(fit_part).transform(valid_part))
+        # Candidates are scored from their saved form, which carries no training summary.
+        candidate = f"{model_path.rstrip('/')}-candidate-{reg}"
+        _tip_pipeline(reg).fit(fit_part).write().save(candidate)
+        auc = _auc(PipelineModel.load(candidate).transform(valid_part))
         if auc > best_auc:
             best_reg, best_auc = reg, auc
     model = _tip_pipeline(best_reg).fit(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     scored = PipelineModel.load(model_path).transform(test)
     return scored.agg(
         F.count(F.lit(1)).alias("test_trips"),
