@@ -84,39 +84,38 @@ def pagerank(
     return ranks.select("id", "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000,
-                         check_every: int = 5) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
+    """The smallest id (``label``) that each node (``id``) reaches over undirected ``edges`` (a, b).
+
+    Nodes without an edge to another node are left out.  Every step hangs the
+    larger neighbours of a node below its smallest neighbour, then the smaller
+    ones, until each component is a star around its smallest id.  Paths halve
+    as they are rehung, so a chain takes about log2(length) steps, and the
+    joins are plain equi-joins that adaptive execution can split where one
+    node has most of the edges.
+    """
+    checkpoint_root(edges.sparkSession)
+    ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = ordered.where("a > b").distinct().checkpoint()
+    state = None
+    while (new_state := tuple(links.agg(F.count("a"), F.sum(F.xxhash64("a", "b") % 2**31)).first())) != state:
+        state = new_state
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+        upper = (both.where("b > a").join(lowest, "a")
+                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        lowest = upper.groupBy("a").agg(F.min("b").alias("low"))
+        lower = upper.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b")
+        links = lower.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct().checkpoint()
+    centres = links.select(F.col("b").alias("id"), F.col("b").alias("label")).distinct()
+    return links.select(F.col("a").alias("id"), F.col("b").alias("label")).unionByName(centres)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node of ``nodes`` (column ``id``) with the smallest id in its
-    connected component over undirected ``edges`` (a, b).
-
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours (a self-loop per node keeps every node in the
-    next round), until no label changes.
+    connected component over undirected ``edges`` (a, b), and give the component's size.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    small = fits_broadcast(nodes)
-    links = (edges.select("a", "b")
-             .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-             .unionByName(nodes.select(F.col("id").alias("a"), F.col("id").alias("b")))
-             .distinct().checkpoint())
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-
-    def step(lab: DataFrame) -> DataFrame:
-        return (links.join(_maybe_broadcast(lab.select(F.col("id").alias("a"), "label"), small), "a")
-                .groupBy(F.col("b").alias("id")).agg(F.min("label").alias("label")))
-
-    done = 0
-    while done < max_iter:
-        rounds = min(check_every, max_iter - done)
-        for _ in range(rounds - 1):
-            labels = step(labels)
-        prev = labels.checkpoint() if rounds > 1 else labels
-        labels = step(prev).checkpoint()
-        done += rounds
-        changed = (labels.join(_maybe_broadcast(prev.withColumnRenamed("label", "__prev"), small), "id")
-                   .where(F.col("label") != F.col("__prev")).limit(1).count())
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "component_size")
+    labels = (nodes.select("id").join(component_labels(edges), "id", "left")
+              .select("id", F.coalesce("label", "id").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("id", "component", "component_size")
