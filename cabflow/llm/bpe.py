@@ -13,6 +13,7 @@ import heapq
 import json
 import re
 import unicodedata
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -21,8 +22,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-BATCH_CHARS = 1 << 24
-KNOWN_STRINGS = 1 << 20
+BATCH_CHARS = 1 << 22
+KNOWN_STRINGS = 1 << 19
 
 # Python splits at these control characters too, but they are not white space in Unicode.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -69,8 +70,8 @@ class Codec:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids: list[int] = []
-        self.sizes: list[int] = []
+        self.ids = array("i")
+        self.sizes = array("i")
         self.decoded: list[str] = []
 
     def words(self, strings: list[str]) -> list[list[str]]:
@@ -115,7 +116,7 @@ class Codec:
             ids = list(chain.from_iterable(map(encoded.__getitem__, words)))
             self.known[string] = len(self.sizes)
             self.sizes.append(len(ids))
-            self.ids += ids
+            self.ids.extend(ids)
             self.decoded.append(self.decode(ids))
 
     def _encode(self, words: list[str]) -> list[list[int]]:
