@@ -17,20 +17,22 @@ and receives their log-probabilities through joins.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.hashing import word_hashes
-from cabflow.session import checkpoint_root
+from cabflow.session import checkpoint_root, fresh_work_dir
 
-ORDER = 5
-BLOCK_BYTES = 48 * 1024 * 1024
+ORDER = 4
+BLOCK_BYTES = 32 * 1024 * 1024
 
 _TERMINATOR = 0xFF
 _END_OF_WORDS = -1
-_MERGE_AT = 1 << 23
+_MERGE_AT = 1 << 21
 
 
 def _byte_runs(text: str | None) -> np.ndarray:
@@ -89,14 +91,18 @@ def _count_block(docs: pd.DataFrame) -> pd.DataFrame:
                          "count": np.concatenate([learned.counts, np.zeros(len(unseen), np.int64)])})
 
 
-def _score_block(docs: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-    known = known.sort_values("key")
-    keys, values, seen = known["key"].to_numpy(), known["value"].to_numpy(), known["seen"].to_numpy()
+def _score_block(docs: pd.DataFrame, known: pd.DataFrame, total: int, kinds: int) -> pd.DataFrame:
+    keys, values = known["key"].to_numpy(), known["value"].to_numpy()
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+    counts = values[:np.searchsorted(keys, 0)]
+    seen = counts > 0
+    unigrams = np.log10(counts + 0.5) - math.log10(total + 0.5 * (kinds + 1))
     rows = []
     for doc_id, held_out, text in zip(docs["doc_id"], docs["held_out"], docs["text"]):
         words = np.searchsorted(keys, np.sort(_word_keys(text)))
         runs = np.searchsorted(keys, np.sort(_byte_runs(text)))
-        rows.append((doc_id, held_out, len(words), int(seen[words].sum()), values[words].sum(), values[runs].sum()))
+        rows.append((doc_id, held_out, len(words), int(seen[words].sum()), unigrams[words].sum(), values[runs].sum()))
     out = pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
     return out.astype({"doc_id": "Int64"})
 
@@ -125,7 +131,7 @@ def _log_probabilities(runs: DataFrame) -> DataFrame:
         lower = wanted.join(contexts, "context").select(
             "run", F.when(seen, (F.col("count") - 0.5) / F.col("total"))
             .otherwise(escape * F.col("below")).alias("p")).checkpoint()
-    return lower.select(F.col("run").alias("key"), F.log10("p").alias("value"))
+    return lower.select(F.col("run").alias("key"), F.log10("p").cast("float").cast("double").alias("value"))
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -143,16 +149,23 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)))
 
+    folder = fresh_work_dir(docs.sparkSession, "language-model")
     wanted = (docs.select("block", "text", "held_out").groupBy("block")
-              .applyInPandas(_count_block, "block long, key long, count long").checkpoint())
-    counts = wanted.groupBy("key").agg(F.sum("count").alias("count")).checkpoint()
+              .applyInPandas(_count_block, "block long, key long, count long"))
+    wanted.write.option("compression", "zstd").parquet(f"{folder}/wanted")
+    wanted = docs.sparkSession.read.parquet(f"{folder}/wanted")
+    wanted.groupBy("key").agg(F.sum("count").alias("count")).write.option("compression", "zstd").parquet(f"{folder}/counts")
+    counts = docs.sparkSession.read.parquet(f"{folder}/counts")
     words = counts.where("key < 0")
     total, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    unigrams = words.select("key", F.log10((F.col("count") + 0.5) / (total + 0.5 * (kinds + 1))).alias("value"),
-                            (F.col("count") > 0).alias("seen"))
-    runs = _log_probabilities(counts.where("key >= 0")).withColumn("seen", F.lit(True))
-    known = wanted.select("block", "key").join(unigrams.unionByName(runs), "key")
+    values = words.select("key", F.col("count").cast("double").alias("value")).unionByName(
+        _log_probabilities(counts.where("key >= 0")))
+    known = wanted.select("block", "key").join(values, "key")
+
+    def score(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        return _score_block(texts, found, total, kinds)
+
     scored = docs.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
-        _score_block, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                          "base_score", "score")
