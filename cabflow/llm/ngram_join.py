@@ -18,6 +18,9 @@ of linked documents without forming the pairs inside a group of copies:
    ordered by the number of groups that hold them; only groups found through a
    document's rarest tokens are opened, and their members compared.
 
+Before token sets are fetched for a comparison, parity bitmaps of both sets are compared:
+the bits in which they differ never outnumber the tokens in which the sets differ.
+
 Tokens are 64-bit hashes.
 """
 
@@ -35,6 +38,7 @@ from cabflow.session import checkpoint_root
 SAMPLED_BITS = 62
 BANDS = 8
 BAND_ROWS = 4
+PARITY_WORDS = 16
 
 _SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64))
 
@@ -57,6 +61,12 @@ def _bands(tokens: np.ndarray) -> np.ndarray:
     return mix(rows.sum(axis=1, dtype=np.uint64)).astype(np.int64)
 
 
+def _parity(tokens: np.ndarray) -> np.ndarray:
+    """A bit for each part of the token space: whether it holds an odd number of the tokens."""
+    parts = (mix(tokens ^ _SEEDS[1]) % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    return np.packbits(np.bincount(parts, minlength=64 * PARITY_WORDS) & 1).view(np.int64)
+
+
 def _describe(words: int):
     def run(batches):
         for batch in batches:
@@ -76,8 +86,8 @@ def _tokens(words: int):
             for node, size, key1, text in zip(batch["node"], batch["n"], batch["key1"], batch["text"]):
                 tokens = shingle_set(text, words)
                 if _set_key(tokens)[:2] == (size, key1):
-                    rows.append((node, size, tokens.astype(np.int64), _sampled(tokens), _bands(tokens)))
-            yield pd.DataFrame(rows, columns=["node", "n", "tokens", "sample", "bands"])
+                    rows.append((node, size, tokens.astype(np.int64), _sampled(tokens), _bands(tokens), _parity(tokens)))
+            yield pd.DataFrame(rows, columns=["node", "n", "tokens", "sample", "bands", "parity"])
     return run
 
 
@@ -86,13 +96,21 @@ def _slack(n: str, percent: int) -> Column:
     return F.floor(F.col(n) * (100 - percent) / F.lit(100))
 
 
+def _may_link(percent: int) -> Column:
+    """Whether sizes and parity bitmaps of two sets (suffixes _a and _b) allow the similarity."""
+    apart = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_WORDS))
+    return ((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+            & (apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
+
+
+def _side(sets: DataFrame, side: str, *columns: str) -> DataFrame:
+    return sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets reach the similarity."""
-    left = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("tokens").alias("tokens_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("tokens").alias("tokens_b"))
+    """The pairs (a, b) of nodes whose sets reach the similarity; the pairs passed the bitmaps."""
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
+    return (pairs.join(_side(sets, "a", "n", "tokens"), "a").join(_side(sets, "b", "n", "tokens"), "b")
             .where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * percent)
             .select("a", "b"))
 
@@ -109,7 +127,9 @@ def _links_in_groups(sets: DataFrame, percent: int) -> DataFrame:
                .where("last > b").drop("last"))
     pairs = (banded.join(leaders, ["band", "key"]).where("node > b")
              .select(F.col("node").alias("a"), "b").distinct())
-    return _linked(pairs, sets, percent)
+    near = (pairs.join(_side(sets, "a", "n", "parity"), "a").join(_side(sets, "b", "n", "parity"), "b")
+            .where(_may_link(percent)).select("a", "b"))
+    return _linked(near, sets, percent)
 
 
 def _open_to_others(sets: DataFrame, percent: int) -> DataFrame:
@@ -135,9 +155,12 @@ def _links_across_groups(sets: DataFrame, percent: int) -> DataFrame:
     rarest = rarest.select("node", "grp", F.col("cell.token").alias("token"))
     matrix = rarest.select("token", F.col("grp").alias("other")).distinct()
     opened = rarest.join(matrix, "token").where("other < grp").select("node", "other").distinct()
-    members = shared.select(F.col("node").alias("b"), F.col("grp").alias("other"))
-    pairs = opened.join(members, "other").select(F.col("node").alias("a"), "b")
-    return _linked(pairs, sets, percent)
+    light = sets.select("node", "n", "grp", "parity").join(shared.select("node"), "node")
+    queries = opened.join(light.drop("grp"), "node").select(
+        F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("parity_a"), "other")
+    members = _side(light, "b", "n", "grp", "parity")
+    near = queries.join(members, (F.col("other") == F.col("grp_b")) & _may_link(percent)).select("a", "b")
+    return _linked(near.distinct(), sets, percent)
 
 
 def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -164,7 +187,7 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                 .where("node is not null")
                 .select("node", F.col("n_shingles").alias("n"), "key1"))
     sets = (docs.join(partners, docs["doc_id"] == partners["node"]).select("node", "n", "key1", "text")
-            .mapInPandas(_tokens(words), "node long, n long, tokens array<long>, sample array<long>, bands array<long>")
+            .mapInPandas(_tokens(words), "node long, n long, tokens array<long>, sample array<long>, bands array<long>, parity array<long>")
             .checkpoint())
 
     links = _links_in_groups(sets, percent).checkpoint()
