@@ -21,6 +21,8 @@ p-values per length band, whose size does not depend on the data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +84,11 @@ def _chi_squared_tail(x: Column, freedom: int) -> Column:
     return F.when(z > 0, _two_sided(z) / 2).otherwise(1 - _two_sided(z) / 2)
 
 
+def _in_part(part: int) -> Callable[[Column], Column]:
+    """Whether a value from 0 to 1 lies in one of ``PARTS`` equal parts."""
+    return lambda value: F.floor(value * PARTS) == part
+
+
 def _log_p(tokens: Column) -> Column:
     """Per token: start, end, length band and log10 p-value under uniform random symbols."""
     def symbols(hit: Column) -> Column:
@@ -97,7 +104,7 @@ def _log_p(tokens: Column) -> Column:
     def counted(t: Column) -> Column:
         pairs = F.transform(F.sequence(F.lit(1), t["n"] - 1),
                             lambda i: F.struct(F.element_at(t["u"], i).alias("x"), F.element_at(t["u"], i + 1).alias("y")))
-        share = [F.size(F.filter(t["u"], lambda u, k=k: F.floor(u * PARTS) == k)) for k in range(PARTS)]
+        share = [F.size(F.filter(t["u"], _in_part(k))) for k in range(PARTS)]
         chi = sum(F.pow(s - t["n"] / PARTS, F.lit(2.0)) for s in share) / (t["n"] / PARTS)
         return F.struct(
             t["start"].alias("start"), t["end"].alias("end"), t["n"].alias("n"), chi.alias("chi"),
