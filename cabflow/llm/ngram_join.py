@@ -15,8 +15,9 @@ of linked documents without forming the pairs inside a group of copies:
 4. The token-group matrix holds, for each token, the groups whose union of
    tokens contains it.  The same budget now bounds a document's overlap with
    all other groups, which closes nearly all of them.  For the rest, tokens are
-   ordered by the number of groups that hold them; only groups found through a
-   document's rarest tokens are opened, and their members compared.
+   ordered by the number of groups that hold them; a group is opened only where
+   one of a document's rarest tokens, with all that follow it, leaves room for
+   enough overlap, and only its members with that token are compared.
 
 Before token sets are fetched for a comparison, parity bitmaps of both sets are compared:
 the bits in which they differ never outnumber the tokens in which the sets differ.
@@ -107,6 +108,12 @@ def _side(sets: DataFrame, side: str, *columns: str) -> DataFrame:
     return sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
 
 
+def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and parity bitmaps allow the similarity."""
+    return (pairs.join(_side(sets, "a", "n", "parity"), "a").join(_side(sets, "b", "n", "parity"), "b")
+            .where(_may_link(percent)).select("a", "b"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose sets reach the similarity; the pairs passed the bitmaps."""
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
@@ -127,9 +134,7 @@ def _links_in_groups(sets: DataFrame, percent: int) -> DataFrame:
                .where("last > b").drop("last"))
     pairs = (banded.join(leaders, ["band", "key"]).where("node > b")
              .select(F.col("node").alias("a"), "b").distinct())
-    near = (pairs.join(_side(sets, "a", "n", "parity"), "a").join(_side(sets, "b", "n", "parity"), "b")
-            .where(_may_link(percent)).select("a", "b"))
-    return _linked(near, sets, percent)
+    return _linked(_near(pairs, sets, percent), sets, percent)
 
 
 def _open_to_others(sets: DataFrame, percent: int) -> DataFrame:
@@ -142,8 +147,13 @@ def _open_to_others(sets: DataFrame, percent: int) -> DataFrame:
             .where(F.coalesce("missed", F.lit(0)) <= _slack("n", percent)).drop("missed"))
 
 
-def _links_across_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Every link between sets of different groups, through the token-group matrix."""
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The tokens through which a set can be found, and how many of its tokens follow (``rest``).
+
+    Tokens are ordered by the number of groups that hold them.  Two similar sets share a
+    token among the first that each may lack and one more; tokens of one group come first
+    and count, but lead nowhere.
+    """
     cells = sets.select("node", "n", "grp", F.explode("tokens").alias("token"))
     spread = (cells.select("token", "grp").distinct().groupBy("token")
               .agg(F.count("grp").alias("groups")).where("groups > 1"))
@@ -151,16 +161,31 @@ def _links_across_groups(sets: DataFrame, percent: int) -> DataFrame:
               .agg(F.array_sort(F.collect_list(F.struct("groups", "token"))).alias("by_rarity"))
               .withColumn("spare", F.size("by_rarity") - (F.col("n") - _slack("n", percent)))
               .where("spare >= 0"))
-    rarest = shared.select("node", "grp", F.explode(F.expr("slice(by_rarity, 1, int(spare) + 1)")).alias("cell"))
-    rarest = rarest.select("node", "grp", F.col("cell.token").alias("token"))
-    matrix = rarest.select("token", F.col("grp").alias("other")).distinct()
-    opened = rarest.join(matrix, "token").where("other < grp").select("node", "other").distinct()
-    light = sets.select("node", "n", "grp", "parity").join(shared.select("node"), "node")
-    queries = opened.join(light.drop("grp"), "node").select(
-        F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("parity_a"), "other")
-    members = _side(light, "b", "n", "grp", "parity")
-    near = queries.join(members, (F.col("other") == F.col("grp_b")) & _may_link(percent)).select("a", "b")
-    return _linked(near.distinct(), sets, percent)
+    first = shared.select("node", "n", "grp", F.size("by_rarity").alias("shared"),
+                          F.posexplode(F.expr("slice(by_rarity, 1, int(spare) + 1)")).alias("at", "cell"))
+    return first.select("node", "n", "grp", F.col("cell.token").alias("token"), (F.col("shared") - F.col("at")).alias("rest"))
+
+
+def _links_across_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Every link between sets of different groups, through the token-group matrix.
+
+    The first token that two sets share, in order of rarity, bounds their overlap by what
+    follows it in either.  The matrix holds the best such bound of each group, for partners
+    of its own size or more, so the larger set of a pair looks for the smaller.
+    """
+    def enough(rest_a: str, rest_b: str, n_b: str) -> Column:
+        return F.least(rest_a, rest_b) * (100 + percent) >= (F.col("n_a") + F.col(n_b)) * percent
+
+    cells = _rarest(sets, percent).checkpoint()
+    members = cells.where(F.col("rest") * (100 + percent) >= F.col("n") * (2 * percent)).select(
+        "token", F.col("grp").alias("other"), F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("rest").alias("rest_b"))
+    matrix = members.groupBy("token", "other").agg(F.max("rest_b").alias("most"), F.min("n_b").alias("least"))
+    queries = cells.select("token", "grp", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a"))
+    opened = queries.join(matrix, "token").where((F.col("other") != F.col("grp")) & enough("rest_a", "most", "least"))
+    pairs = (opened.drop("grp", "most", "least").join(members, ["token", "other"])
+             .where("n_b < n_a or n_b = n_a and b < a").where(enough("rest_a", "rest_b", "n_b"))
+             .select("a", "b").distinct())
+    return _linked(_near(pairs, sets, percent), sets, percent)
 
 
 def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
