@@ -59,8 +59,9 @@ def build_fhv_facts(raw: RawTrips) -> DataFrame:
 # -- staging and core models ------------------------------------------------
 
 def stage_yellow(spark: SparkSession, root: str) -> DataFrame:
-    """Staged yellow trips from both yellow layouts."""
-    return models.stage_yellow(_raw(spark, root).yellow())
+    """Staged yellow trips from both yellow layouts, kept as the view ``staged_yellow``."""
+    models.stage_yellow(_raw(spark, root).yellow()).createOrReplaceTempView("staged_yellow")
+    return spark.table("staged_yellow")
 
 
 def stage_green(spark: SparkSession, root: str) -> DataFrame:
@@ -149,9 +150,14 @@ def tipped_share_by_borough(spark: SparkSession, root: str) -> DataFrame:
 
 # -- CSV ingest --------------------------------------------------------------
 
-def csv_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Typed yellow records parsed from raw CSV lines (invalid lines set aside)."""
-    return csv_lines.parse_lines(_raw(spark, root).csv_lines()).records
+def csv_scan(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Typed yellow records parsed from raw CSV lines.
+
+    Invalid lines are written to the folder ``quarantine``, by default a new one.
+    """
+    parsed = csv_lines.parse_lines(_raw(spark, root).csv_lines())
+    parsed.rejects.write.mode("overwrite").parquet(quarantine or f"{fresh_work_dir(spark, 'csv')}/quarantine")
+    return parsed.records
 
 
 def csv_to_parquet(spark: SparkSession, root: str) -> DataFrame:

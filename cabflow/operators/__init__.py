@@ -2,7 +2,7 @@
 
 from cabflow.operators.conform import LossyCastError, conform
 from cabflow.operators.dedup import keep_first_per_key
-from cabflow.operators.dimension import attach, fits_broadcast
+from cabflow.operators.dimension import attach
 from cabflow.operators.percentiles import approx_percentiles, continuous_percentiles, discrete_percentiles
 from cabflow.operators.ranking import nth_rank_per_group, previous_present, top_k_per_group
 
@@ -13,7 +13,6 @@ __all__ = [
     "conform",
     "continuous_percentiles",
     "discrete_percentiles",
-    "fits_broadcast",
     "keep_first_per_key",
     "nth_rank_per_group",
     "previous_present",

@@ -57,7 +57,11 @@ def _lossless_cast(c: Column, name: str, src: T.DataType, dst: T.DataType) -> Co
     ):
         return c.cast(dst)
     if isinstance(dst, _NUMERIC) and isinstance(src, _NUMERIC):
-        return c.cast(dst)
+        converted = c.try_cast(dst)
+        bad = c.isNotNull() & (converted.isNull() | (converted.try_cast(src) != c))
+        return F.when(bad, F.raise_error(
+            F.concat(F.lit(f"lossy cast of column {name} to {dst.simpleString()}: "), c.cast("string"))
+        )).otherwise(converted)
     raise LossyCastError(
         f"column {name}: no lossless cast from {src.simpleString()} to {dst.simpleString()}"
     )

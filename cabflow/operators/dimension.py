@@ -1,9 +1,7 @@
 """Attach a small dimension to a fact table.
 
-A dimension such as the zone lookup is joined on each side of a trip.  It is
-broadcast only after its row count has been checked against a bound; a larger
-dimension falls back to a shuffled join, so a bigger lookup never becomes an
-unbounded broadcast.
+A dimension such as the zone lookup is joined on each side of a trip.  Spark
+broadcasts it when its size in bytes allows, and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -13,14 +11,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (counted, reading at most max_rows + 1)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
-
 
 def attach(
     fact: DataFrame,
@@ -29,18 +19,13 @@ def attach(
     dim_key: str,
     columns: Mapping[str, str],
     how: str = "inner",
-    broadcast: bool = False,
 ) -> DataFrame:
     """Join ``dim`` on ``fact_key = dim_key`` and add ``columns`` (dim name -> new name).
 
     The dimension's columns are renamed before the join so that the same
-    dimension can be attached several times (pickup and drop-off ends).  Pass
-    ``broadcast=True`` only for a dimension whose size was checked with
-    ``fits_broadcast``.
+    dimension can be attached several times (pickup and drop-off ends).
     """
     k = f"__{dim_key}_{fact_key}"
     side = dim.select(F.col(dim_key).alias(k), *[F.col(s).alias(t) for s, t in columns.items()])
-    if broadcast:
-        side = F.broadcast(side)
     joined = fact.join(side, fact[fact_key] == side[k], how)
     return joined.drop(k)

@@ -1,32 +1,24 @@
 """Iterative graph algorithms on DataFrames: PageRank and connected components.
 
-Both iterate joins of an edge table with a per-node table.  The edge table
-is built by aggregating trips, so its size is bounded by (nodes squared)
-however many trips there are; the per-node table is broadcast after a size
-check.  Every few iterations the node table is checkpointed to the shared
-checkpoint folder, which cuts the lineage and lets a lost executor be
-recovered without replaying every iteration.
+Both iterate joins of an edge table with a per-node table until nothing
+changes.  Results are checkpointed to the shared checkpoint folder on the way,
+which cuts the lineage and lets a lost executor be recovered without replaying
+every iteration.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.operators.dimension import fits_broadcast
 from cabflow.session import checkpoint_root
 
 
-def _maybe_broadcast(df: DataFrame, ok: bool) -> DataFrame:
-    return F.broadcast(df) if ok else df
-
-
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-12,
-    max_iter: int = 1000,
     check_every: int = 10,
 ) -> DataFrame:
     """PageRank of ``nodes`` (column ``id``) over weighted ``edges`` (src, dst, weight).
@@ -35,53 +27,35 @@ def pagerank(
     out-edges r(a) / N), iterated from the uniform vector until no rank moves
     by more than ``tol``.  Edges must join nodes; the ranks sum to 1.
 
-    Each step reads the previous ranks once: the rank table (one row per node,
-    broadcast after a size check) is joined to the edge shares, which include
-    a zero-weight self-edge per node so that every node receives a row, and
-    the mass of nodes without out-edges travels along as a window sum.  A step
-    is one broadcast join and one aggregation; the plan grows linearly between
-    checkpoints.
+    What nodes without out-edges pass on is the same for every node, as is
+    (1 - d)/N, so it only scales the ranks: the steps leave it out, and the
+    result is divided by its sum.  A step is one join and one aggregation.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    if not fits_broadcast(nodes):
-        raise ValueError("pagerank keeps one row per node in the per-step window; too many nodes")
+    checkpoint_root(nodes.sparkSession)
     n = nodes.count()
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("__out"))
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("__has_out"))
-    flags = nodes.select("id").join(has_out, "id", "left").select(
-        "id", F.col("__has_out").isNotNull().alias("__has_out"))
-    shares = (edges.join(out_w, "src")
-              .select("src", "dst", (F.col("weight").cast("double") / F.col("__out")).alias("__p"))
-              .unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("__p")))
+    if not n:
+        return nodes.select("id", F.lit(0.0).alias("rank"))
+    out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
+    # An edge of no weight from each node to itself gives every node a row.
+    shares = (edges.join(out, "src").select("src", "dst", (F.col("weight").cast("double") / F.col("out")).alias("share"))
+              .unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share")))
               .checkpoint())
-    ranks = flags.select("id", "__has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    everything = Window.partitionBy()
 
-    def step(r: DataFrame) -> DataFrame:
-        r = r.withColumn("__dm", F.sum(F.when(~F.col("__has_out"), F.col("rank")).otherwise(0.0)).over(everything))
-        sent = (F.broadcast(r.select(F.col("id").alias("src"), "rank", "__dm", "__has_out"))
-                .join(shares, "src")
-                .select(F.col("dst").alias("id"), (F.col("rank") * F.col("__p")).alias("__in"), "__dm",
-                        F.when(F.col("src") == F.col("dst"), F.col("__has_out")).alias("__self_has_out")))
-        received = sent.groupBy("id").agg(F.sum("__in").alias("__in"), F.max("__dm").alias("__dm"),
-                                          F.max("__self_has_out").alias("__has_out"))
-        new_rank = F.lit((1 - damping) / n) + F.lit(damping) * (F.col("__in") + F.col("__dm") / F.lit(n))
-        return received.select("id", "__has_out", new_rank.alias("rank"))
+    def step(ranks: DataFrame) -> DataFrame:
+        sent = shares.join(ranks.withColumnRenamed("id", "src"), "src")
+        received = sent.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("share")).alias("received"))
+        return received.select("id", (F.lit((1 - damping) / n) + F.lit(damping) * F.col("received")).alias("rank"))
 
-    done = 0
-    while done < max_iter:
-        rounds = min(check_every, max_iter - done)
-        for _ in range(rounds - 1):
+    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"))
+    while True:
+        for _ in range(check_every - 1):
             ranks = step(ranks)
-        prev = ranks.checkpoint() if rounds > 1 else ranks
-        ranks = step(prev).checkpoint()
-        done += rounds
-        moved = (ranks.join(F.broadcast(prev.select("id", F.col("rank").alias("__prev"))), "id")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("__prev")))).collect()[0][0])
-        if moved is not None and moved <= tol:
-            break
-    return ranks.select("id", "rank")
+        before = ranks.checkpoint()
+        ranks = step(before).checkpoint()
+        moved, total = (ranks.join(before.withColumnRenamed("rank", "before"), "id")
+                        .agg(F.max(F.abs(F.col("rank") - F.col("before"))), F.sum("rank")).first())
+        if moved <= tol * total:
+            return ranks.select("id", (F.col("rank") / total).alias("rank"))
 
 
 def component_labels(edges: DataFrame) -> DataFrame:

@@ -1,12 +1,7 @@
 """Mergeable one-pass summaries: frequent items and sampled totals.
 
-``frequent_items`` is a Misra-Gries summary.  Each task keeps at most ``k``
-counters over its rows (batch counts are merged with vectorised pandas
-operations, then the counters are cut back to ``k`` by subtracting the
-(k+1)-th largest count), and the per-task summaries are summed by a
-``groupBy``.  Every estimate is at most the true count and at least the true
-count minus N/(k+1), for N rows in all; only ``k`` rows per task are
-shuffled, whatever the number of distinct items or the size of a hot item.
+``heavy_hitters`` keeps a frequent-items sketch per task and merges the sketches,
+so what is shuffled doesn't grow with the number of distinct items.
 
 ``sampled_sum`` estimates group totals from a Bernoulli sample with a normal
 confidence interval (Horvitz-Thompson estimator).
@@ -15,62 +10,27 @@ confidence interval (Horvitz-Thompson estimator).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_TOTAL = "__total__"
-
-
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        n = 0
-        for batch in batches:
-            items = batch["item"].dropna()
-            n += len(batch)
-            counters = counters.add(items.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"item": counters.index.astype(str), "count": counters.values.astype("int64"),
-                            "is_total": False})
-        total = pd.DataFrame({"item": [_TOTAL], "count": [n], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-    return summarize
-
-
-def frequent_items(df: DataFrame, item: str, k: int) -> DataFrame:
-    """Misra-Gries estimates for items of column ``item`` (as text) plus the row total.
-
-    Output: ``item``, ``est`` (summed counter) and ``total`` (all rows,
-    NULL items included), one row per item kept by some task.
-    """
-    schema = T.StructType([
-        T.StructField("item", T.StringType()), T.StructField("count", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ])
-    parts = df.select(F.col(item).cast("string").alias("item")).mapInPandas(_misra_gries(k), schema)
-    merged = parts.groupBy("item", "is_total").agg(F.sum("count").alias("est"))
-    # The row total is a one-value scalar subquery over the per-task total rows.
-    total = merged.where(F.col("is_total")).agg(F.sum("est")).scalar()
-    return merged.where(~F.col("is_total")).select("item", "est", total.alias("total"))
 
 
 def heavy_hitters(df: DataFrame, item: str, phi: float, eps: float = 0.01) -> DataFrame:
     """Items with at least ``phi`` of all rows, none below ``phi - eps``, each
     estimate within ``eps`` of the total of its true count.
 
-    Uses k = ceil(2 / eps) counters, so estimates are at most eps/2 * N low,
-    and reports items whose estimate reaches (phi - eps/2) * N.
+    The sketch tracks enough items for an error of at most eps/2 * N, and items
+    whose estimate reaches (phi - eps/2) * N are reported.  NULL is no item, but
+    its rows count towards the total.
     """
-    k = math.ceil(2 / eps)
-    s = frequent_items(df, item, k)
-    return s.where(F.col("est") >= F.lit(phi - eps / 2) * F.col("total")).select(
-        F.col("item").alias(item), F.col("est").cast("long").alias("est_count"))
+    most = math.ceil(1 / (phi - eps)) + 1
+    tracked = max(most, math.ceil(7 / eps))
+    found = df.select(F.col(item).cast("string").alias("item")).agg(
+        F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.inline("top").alias("item", "est"))
+            .where(F.col("item").isNotNull() & (F.col("est") >= F.lit(phi - eps / 2) * F.col("total")))
+            .select(F.col("item").alias(item), F.col("est").alias("est_count")))
 
 
 def sampled_sum(

@@ -3,7 +3,7 @@
 All reports group by a handful of low-cardinality keys (service, month,
 zone, borough), so they aggregate map-side before the shuffle and move one
 row per group and task.  Zone attributes come from the 265-row zone
-dimension, broadcast after a size check.
+dimension.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabflow.functions import duration_seconds, round_half_up
-from cabflow.operators.dimension import attach, fits_broadcast
+from cabflow.operators.dimension import attach
 from cabflow.operators.percentiles import approx_percentiles, continuous_percentiles
 from cabflow.operators.ranking import top_k_per_group
 from cabflow.plans.models import DIM_FHV_TRIPS_STEPS_SQL, FACT_TRIPS_STEPS_SQL, STAGE_FHV_STEPS_SQL
@@ -35,9 +35,8 @@ def airport_trip_share(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Per service and pickup month: trips, trips starting or ending in an airport
     service zone, their share and their revenue (0 if none)."""
     z = dim.select("locationid", "service_zone")
-    bc = fits_broadcast(z)
-    t = attach(facts, z, "pickup_locationid", "locationid", {"service_zone": "__psz"}, "left", bc)
-    t = attach(t, z, "dropoff_locationid", "locationid", {"service_zone": "__dsz"}, "left", bc)
+    t = attach(facts, z, "pickup_locationid", "locationid", {"service_zone": "__psz"}, "left")
+    t = attach(t, z, "dropoff_locationid", "locationid", {"service_zone": "__dsz"}, "left")
     airport = F.col("__psz").isin(*AIRPORT_SERVICE_ZONES) | F.col("__dsz").isin(*AIRPORT_SERVICE_ZONES)
     g = t.groupBy("service_type", *_ym()).agg(
         F.count(F.lit(1)).alias("trips"),

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from cabflow import schemas
 from cabflow.functions import safe_int, source_month
-from cabflow.operators.dimension import attach, fits_broadcast
+from cabflow.operators.dimension import attach
 from cabflow.plans.models import FACT_TRIPS_STEPS_SQL, STAGE_FHV_STEPS_SQL, YELLOW_CONFORMED_SQL, known_zones
 
 # Pickup column of each raw trip table.
@@ -133,9 +133,8 @@ def quality_checks(
     whose inputs are NULL does not fire.
     """
     zones = known_zones(dim).select(F.col("locationid"), F.lit(True).alias("known"))
-    bc = fits_broadcast(zones)
-    t = attach(staged, zones, "pickup_locationid", "locationid", {"known": "__pk"}, "left", bc)
-    t = attach(t, zones, "dropoff_locationid", "locationid", {"known": "__dk"}, "left", bc)
+    t = attach(staged, zones, "pickup_locationid", "locationid", {"known": "__pk"}, "left")
+    t = attach(t, zones, "dropoff_locationid", "locationid", {"known": "__dk"}, "left")
     pu, do = F.col("pickup_datetime"), F.col("dropoff_datetime")
     rules = {
         "bad_time": (do <= pu) | (do > pu + F.expr(f"INTERVAL {int(max_hours)} HOURS")),

@@ -19,7 +19,7 @@ from cabflow import schemas
 from cabflow.functions import (date_of, duration_seconds, month_label, payment_description, round_half_up,
                                safe_int, surrogate_key, to_money)
 from cabflow.functions.expressions import timestamp_text
-from cabflow.operators.dimension import attach, fits_broadcast
+from cabflow.operators.dimension import attach
 from cabflow.operators.percentiles import approx_percentiles, continuous_percentiles
 from cabflow.operators.ranking import nth_rank_per_group
 from cabflow.plans import models
@@ -247,7 +247,7 @@ def filter_compare(spark: SparkSession, root: str) -> DataFrame:
     borough (an unknown or unmatched zone is dropped, as is a NULL borough)."""
     raw = _raw(spark, root)
     z = raw.zones().select("locationid", "borough")
-    t = attach(raw.yellow(), z, "PULocationID", "locationid", {"borough": "borough"}, "left", fits_broadcast(z))
+    t = attach(raw.yellow(), z, "PULocationID", "locationid", {"borough": "borough"}, "left")
     return t.where((F.col("fare_amount") > 0) & (F.col("trip_distance") > 0) & (F.col("borough") != "Unknown")) \
         .select("VendorID", "tpep_pickup_datetime", "fare_amount", "trip_distance", "borough")
 
@@ -339,7 +339,7 @@ def left_join_zones(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     z = raw.zones()
     return attach(raw.table("yellow_trips"), z, "PULocationID", "locationid",
-                  {"borough": "Borough", "zone": "Zone"}, "left", fits_broadcast(z)) \
+                  {"borough": "Borough", "zone": "Zone"}, "left") \
         .select("PULocationID", "tpep_pickup_datetime", "Borough", "Zone")
 
 
@@ -352,11 +352,10 @@ def join_pickup_dropoff(spark: SparkSession, root: str) -> DataFrame:
     unmatched or NULL end are dropped."""
     raw = _raw(spark, root)
     zones = models.known_zones(models.dim_zones(raw.zones()))
-    bc = fits_broadcast(zones)
     g = raw.green().select("VendorID", "lpep_pickup_datetime",
                            safe_int("PULocationID").alias("pu"), safe_int("DOLocationID").alias("do"))
-    t = attach(g, zones, "pu", "locationid", {"borough": "pickup_borough", "zone": "pickup_zone"}, "inner", bc)
-    return attach(t, zones, "do", "locationid", {"borough": "dropoff_borough", "zone": "dropoff_zone"}, "inner", bc)
+    t = attach(g, zones, "pu", "locationid", {"borough": "pickup_borough", "zone": "pickup_zone"}, "inner")
+    return attach(t, zones, "do", "locationid", {"borough": "dropoff_borough", "zone": "dropoff_zone"}, "inner")
 
 
 JOIN_PICKUP_DROPOFF_SQL = f"""WITH {DIM_ZONES_STEPS_SQL}
@@ -588,7 +587,7 @@ def sort_desc(spark: SparkSession, root: str) -> DataFrame:
     """Green trips per pickup borough, most first; a NULL count would sort first."""
     raw = _raw(spark, root)
     z = raw.zones().select("locationid", "borough")
-    t = attach(raw.green(), z, "PULocationID", "locationid", {"borough": "pickup_borough"}, "left", fits_broadcast(z))
+    t = attach(raw.green(), z, "PULocationID", "locationid", {"borough": "pickup_borough"}, "left")
     return t.groupBy("pickup_borough").agg(F.count(F.lit(1)).alias("trips")) \
         .orderBy(F.col("trips").desc_nulls_first(), F.col("pickup_borough").asc_nulls_first())
 
@@ -650,7 +649,10 @@ def safe_cast_date(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     lines = raw.csv_lines().where(F.col("line_no") > 1).select(
         "file_name", "line_no", F.get(F.split("line", ","), 1).alias("text"))
-    return lines.select("file_name", "line_no", F.substring("text", 1, 10).try_cast("date").alias("pickup_date"))
+    day = F.substring("text", 1, 10)
+    # A cast alone would also take a bare year, or a year and month.
+    return lines.select("file_name", "line_no",
+                        F.when(day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), day.try_cast("date")).alias("pickup_date"))
 
 
 SAFE_CAST_DATE_SQL = """SELECT file_name, line_no,
@@ -742,8 +744,7 @@ def string_replace(spark: SparkSession, root: str) -> DataFrame:
     """The service zone of each green pickup with Boro replaced by Green."""
     raw = _raw(spark, root)
     z = raw.zones().select("locationid", "service_zone")
-    t = attach(raw.green(), z, "PULocationID", "locationid", {"service_zone": "service_zone"}, "left",
-               fits_broadcast(z))
+    t = attach(raw.green(), z, "PULocationID", "locationid", {"service_zone": "service_zone"}, "left")
     return t.select("lpep_pickup_datetime",
                     F.replace(F.col("service_zone"), F.lit("Boro"), F.lit("Green")).alias("service_zone"))
 

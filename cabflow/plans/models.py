@@ -23,7 +23,7 @@ from cabflow import schemas
 from cabflow.functions import payment_description, safe_int, surrogate_key, to_money
 from cabflow.functions.expressions import timestamp_text
 from cabflow.operators.dedup import keep_first_per_key
-from cabflow.operators.dimension import attach, fits_broadcast
+from cabflow.operators.dimension import attach
 
 _MONEY = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount"]
 
@@ -114,18 +114,14 @@ def known_zones(dim: DataFrame) -> DataFrame:
     return dim.where(F.col("borough") != "Unknown")
 
 
-def _attach_both_ends(trips: DataFrame, zones: DataFrame, pickup_key: str, dropoff_key: str,
-                      broadcast: bool | None) -> DataFrame:
-    if broadcast is None:
-        broadcast = fits_broadcast(zones)
+def _attach_both_ends(trips: DataFrame, zones: DataFrame, pickup_key: str, dropoff_key: str) -> DataFrame:
     t = attach(trips, zones, pickup_key, "locationid",
-               {"borough": "pickup_borough", "zone": "pickup_zone"}, "inner", broadcast)
+               {"borough": "pickup_borough", "zone": "pickup_zone"}, "inner")
     return attach(t, zones, dropoff_key, "locationid",
-                  {"borough": "dropoff_borough", "zone": "dropoff_zone"}, "inner", broadcast)
+                  {"borough": "dropoff_borough", "zone": "dropoff_zone"}, "inner")
 
 
-def fact_trips(staged_green: DataFrame, staged_yellow: DataFrame, dim: DataFrame,
-               broadcast_zones: bool | None = None) -> DataFrame:
+def fact_trips(staged_green: DataFrame, staged_yellow: DataFrame, dim: DataFrame) -> DataFrame:
     """Green and yellow trips with borough and zone at both ends.
 
     All staged rows of both services are kept (a ``tripid`` may occur in both),
@@ -133,14 +129,14 @@ def fact_trips(staged_green: DataFrame, staged_yellow: DataFrame, dim: DataFrame
     """
     trips = (staged_green.withColumn("service_type", F.lit("Green"))
              .unionByName(staged_yellow.withColumn("service_type", F.lit("Yellow"))))
-    joined = _attach_both_ends(trips, known_zones(dim), "pickup_locationid", "dropoff_locationid", broadcast_zones)
+    joined = _attach_both_ends(trips, known_zones(dim), "pickup_locationid", "dropoff_locationid")
     return joined.select(*schemas.FACT_COLUMNS)
 
 
-def dim_fhv_trips(staged_fhv: DataFrame, dim: DataFrame, broadcast_zones: bool | None = None) -> DataFrame:
+def dim_fhv_trips(staged_fhv: DataFrame, dim: DataFrame) -> DataFrame:
     """For-hire trips whose ends are both known zones, with names at both ends
     (NULL names become ``MISSING``) and pickup year, month and quarter."""
-    joined = _attach_both_ends(staged_fhv, known_zones(dim), "pulocationid", "dolocationid", broadcast_zones)
+    joined = _attach_both_ends(staged_fhv, known_zones(dim), "pulocationid", "dolocationid")
     missing = F.lit("MISSING")
     return joined.select(
         *schemas.STAGED_FHV_COLUMNS,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabflow.functions import duration_seconds, round_half_up
-from cabflow.operators.dimension import attach, fits_broadcast
+from cabflow.operators.dimension import attach
 from cabflow.operators.percentiles import approx_percentiles, continuous_percentiles, discrete_percentiles
 from cabflow.operators.ranking import nth_rank_per_group, previous_present
 from cabflow.plans.models import DIM_FHV_TRIPS_STEPS_SQL, FACT_TRIPS_STEPS_SQL
@@ -106,7 +106,10 @@ def fhv_traveltime_p90(
     and zones are read before the percentile is computed.
     """
     wanted = [z.lower() for z in pickup_zones]
-    t = fhv_trips.where(
+    start = F.make_timestamp_ntz(*[F.lit(v) for v in (year, month, 1, 0, 0, 0)])
+    in_month = (F.col("pickup_datetime") >= start) & (F.col("pickup_datetime") < start + F.expr("INTERVAL 1 MONTH"))
+    # The files hold no year or month, so the range is what reaches the scan.
+    t = fhv_trips.where(in_month).where(
         (F.col("year") == year) & (F.col("month") == month) & F.lower("pickup_zone").isin(*wanted)
     ).withColumn("duration", duration_seconds("pickup_datetime", "dropoff_datetime"))
     keys = ["pulocationid", "dolocationid", "pickup_zone", "dropoff_zone"]
@@ -122,8 +125,7 @@ def fhv_traveltime_p90(
 
 def _yellow_by_pickup_borough(yellow: DataFrame, zones: DataFrame, borough_col: str) -> DataFrame:
     z = zones.select("locationid", "borough")
-    return attach(yellow, z, "PULocationID", "locationid", {"borough": borough_col}, "left",
-                  fits_broadcast(z))
+    return attach(yellow, z, "PULocationID", "locationid", {"borough": borough_col}, "left")
 
 
 def tip_ratio_by_borough(yellow: DataFrame, zones: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ of all rows is still written in parallel.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,10 @@ def land_services(sources: Mapping[str, Iterable[DataFrame]], lake: str) -> None
 def land_month(sources: Iterable[DataFrame], service: str, month: str, lake: str) -> None:
     """Land one service-month again from the raw rows whose file names it, replacing that partition only."""
     picked = [t.where(source_month("source_file") == F.lit(month)) for t in sources]
-    write_months(conform_service(picked, service), service_path(lake, service))
+    # Written straight to the month's folder, so that a month without rows is replaced too.
+    (conform_service(picked, service).drop("source_month").write.mode("overwrite")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .parquet(f"{service_path(lake, service)}/source_month={month}"))
 
 
 def read_landed(spark: SparkSession, lake: str, service: str) -> DataFrame:
@@ -110,22 +114,41 @@ def check_csv_names(lines: DataFrame, files: Iterable[str] | None = None) -> Dat
     return lines
 
 
+def _write_by_file(rows: DataFrame, requested: DataFrame, path: str) -> None:
+    """Write ``rows`` into a folder per file, and empty the folders of requested files that have no rows now."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy("file_name").parquet(path))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path).select("file_name").distinct()
+    stale = (stored.join(requested, "file_name", "left_semi")
+             .join(rows.select("file_name").distinct(), "file_name", "left_anti"))
+    for (name,) in stale.toLocalIterator():
+        # Folder names hold these characters as their codes.
+        folder = re.sub(r"""["#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", name)
+        rows.drop("file_name").limit(0).write.mode("overwrite").parquet(f"{path}/file_name={folder}")
+
+
 def csv_to_parquet(lines: DataFrame, out_root: str, files: Iterable[str] | None = None,
                    quarantine: str | None = None) -> str:
     """Convert gzipped CSV files (given as lines) to Parquet, one output folder per input file.
 
     Output: ``{out_root}/file_name=<name>/``; converting a file again replaces
-    its folder.  Invalid lines go to ``quarantine`` if given, also one folder
-    per file.
+    its folder, also when no valid line is left.  Invalid lines go to
+    ``quarantine`` if given, also one folder per file.  ``files`` names the
+    files to convert, by default all that have lines.
     """
+    files = None if files is None else list(files)
     chosen = check_csv_names(lines, files)
+    requested = (chosen.select("file_name").distinct() if files is None
+                 else lines.sparkSession.createDataFrame([(f,) for f in files], "file_name string"))
     parsed = parse_lines(chosen)
-    (parsed.records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("file_name").parquet(out_root))
-    if quarantine:
-        (parsed.rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name").parquet(quarantine))
+    parsed.judged.persist()
+    try:
+        _write_by_file(parsed.records, requested, out_root)
+        if quarantine:
+            _write_by_file(parsed.rejects, requested, quarantine)
+    finally:
+        parsed.judged.unpersist()
     return out_root
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cabflow import jobs, schemas
 from cabflow.operators import sketches
+from cabflow.operators.graph import component_labels
 from cabflow.plans import analytics, blocks, build, models, reports
 from cabflow.sources.tables import RawTrips
 from cabflow.streaming import trips as stream_trips
@@ -31,7 +32,7 @@ def test_heavy_hitters_meet_their_bounds(spark, small):
         assert abs(est - exact[base]) <= eps * n
 
 
-def test_misra_gries_on_a_skewed_stream(spark):
+def test_heavy_hitters_of_skewed_rows(spark):
     # One item holds a third of the rows; the rest are spread thin.
     values = ["hot"] * 3000 + [f"k{i % 700}" for i in range(6000)]
     df = spark.createDataFrame([(v,) for v in values], "v string").repartition(5)
@@ -142,6 +143,11 @@ def test_pagerank_matches_power_iteration(spark, tiny):
     assert [got[v][1] for v in order] == list(range(1, n + 1))
 
 
+def test_components_of_a_long_chain(spark):
+    edges = spark.range(1500).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert component_labels(edges).where("label = 0").count() == 1501
+
+
 def test_components_match_union_find(spark, small):
     m = 15
     got = {r["locationid"]: (r["component"], r["component_size"]) for r in jobs.zone_flow_components(spark, small, m).collect()}

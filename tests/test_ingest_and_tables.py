@@ -58,6 +58,30 @@ def test_csv_conversion_is_idempotent_and_refuses_other_files(spark, tiny):
         lake.csv_to_parquet(bad, fresh("csv"))
 
 
+def test_files_and_months_delivered_without_rows_replace_their_old_ones(spark, tiny):
+    # Lines made up for the test: a file arrives with one good and one short line, then with one of them only.
+    header = ",".join(f.name for f in schemas.YELLOW_CSV.fields)
+    good = "1,2019-01-01 00:10:00,2019-01-01 00:20:00,1,2.5,1,N,100,200,1,9.5,0.5,0.5,2,0,0.3,12.8,"
+    out, bad = fresh("csv"), fresh("csv")
+
+    def deliver(name, *texts):
+        rows = [(name, i, text) for i, text in enumerate((header, *texts), 1)]
+        lake.csv_to_parquet(spark.createDataFrame(rows, "file_name string, line_no long, line string"), out, quarantine=bad)
+        return [{r[0] for r in spark.read.parquet(path).select("file_name").collect()} for path in (out, bad)]
+
+    assert deliver("a=1.csv.gz", good, "1,2") == [{"a=1.csv.gz"}] * 2
+    assert deliver("b.csv.gz", good, "1,2") == [{"a=1.csv.gz", "b.csv.gz"}] * 2
+    assert deliver("a=1.csv.gz", good) == [{"a=1.csv.gz", "b.csv.gz"}, {"b.csv.gz"}]
+    assert deliver("a=1.csv.gz", "1,2") == [{"b.csv.gz"}, {"a=1.csv.gz", "b.csv.gz"}]
+
+    trips, root = RawTrips(spark, tiny).table("green_trips"), fresh("lake")
+    lake.land_services({"green": [trips]}, root)
+    before = counts(lake.landed_counts(spark, root, ["green"]))
+    lake.land_month([trips.limit(0)], "green", "2019-03", root)
+    after = counts(lake.landed_counts(spark, root, ["green"]))
+    assert len(after) == len(before) - 1 and set(after) < set(before)
+
+
 def test_csv_rules_on_made_up_lines(spark):
     # Lines made up for the test: a header, one good row, a quoted flag, an
     # impossible timestamp, a short row, a blank line and a repeated header.
