@@ -50,9 +50,14 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
     their ids; a language has ``PROFILE_SIZE`` entries however many texts there are.
     """
     rows = labelled.where("lang is not null").select("doc_id", "text", "lang")
+    ids = rows.select("doc_id", "lang").distinct()
+    # The lowest hashes lie well within twice their share of all hashes; only those are ranked.
+    share = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    low = (ids.join(ids.groupBy("lang").agg(F.count("doc_id").alias("docs")), "lang")
+           .where(share * F.col("docs") <= 2 * TEXTS_PER_LANGUAGE))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (rows.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= TEXTS_PER_LANGUAGE).select("doc_id", "lang").distinct())
+    chosen = (low.withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= TEXTS_PER_LANGUAGE).select("doc_id", "lang"))
 
     def count(batches):
         for batch in batches:
