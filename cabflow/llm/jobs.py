@@ -102,6 +102,6 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of every document without runs of two lines that occurred before."""
+    """What is left of every document without long lines and runs of two lines that occurred before."""
     kept = line_runs.delete_repeated_runs(_table(spark, root, "documents"), lines=2)
     return kept.select("row.doc_id", "n_lines", "n_removed", F.col("kept").alias("text"))

@@ -26,7 +26,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut runs of two lines that occurred before; documents that had nothing else go."""
+    """Cut long lines and runs of two lines that occurred before; documents that had nothing else go."""
     kept = line_runs.delete_repeated_runs(docs, lines=2).where("kept is null or n_removed = 0 or trim(kept) != ''")
     row = F.col("row").withField("text", F.col("kept"))
     if "n_chars" in docs.columns:
