@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.hashing import word_hashes
-from cabflow.session import checkpoint_root, fresh_work_dir
+from cabflow.session import fresh_work_dir
 
-ORDER = 4
-BLOCK_BYTES = 32 * 1024 * 1024
+ORDER = 5
+BLOCK_BYTES = 24 * 1024 * 1024
 
 _TERMINATOR = 0xFF
 _END_OF_WORDS = -1
@@ -112,7 +112,13 @@ def _tail(column: str, length: int) -> Column:
     return F.col(column).bitwiseAND(F.lit((1 << 8 * length) - 1))
 
 
-def _log_probabilities(runs: DataFrame) -> DataFrame:
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    """The table, written to a new folder and read from there."""
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _log_probabilities(runs: DataFrame, folder: str) -> DataFrame:
     """log10 of each run's last byte given the bytes before it, for ``runs`` (key, count)."""
     lower = None
     for length in range(1, ORDER + 2):
@@ -128,9 +134,9 @@ def _log_probabilities(runs: DataFrame) -> DataFrame:
             F.sum(F.when(seen, F.col("below")).otherwise(0.0)).alias("excluded"))
         escape = F.when(F.col("total") == 0, 1.0).otherwise(
             F.col("kinds") / (2 * F.col("total")) / F.greatest(1 - F.col("excluded"), F.lit(1e-9)))
-        lower = wanted.join(contexts, "context").select(
+        lower = _stored(wanted.join(contexts, "context").select(
             "run", F.when(seen, (F.col("count") - 0.5) / F.col("total"))
-            .otherwise(escape * F.col("below")).alias("p")).checkpoint()
+            .otherwise(escape * F.col("below")).alias("p")), f"{folder}/runs-{length}")
     return lower.select(F.col("run").alias("key"), F.log10("p").cast("float").cast("double").alias("value"))
 
 
@@ -144,7 +150,6 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     null ``held_out`` as false.  Rows with equal ids are scored one by one.  Without
     any training text both models are uniform.
     """
-    checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)))
@@ -152,15 +157,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     folder = fresh_work_dir(docs.sparkSession, "language-model")
     wanted = (docs.select("block", "text", "held_out").groupBy("block")
               .applyInPandas(_count_block, "block long, key long, count long"))
-    wanted.write.option("compression", "zstd").parquet(f"{folder}/wanted")
-    wanted = docs.sparkSession.read.parquet(f"{folder}/wanted")
-    wanted.groupBy("key").agg(F.sum("count").alias("count")).write.option("compression", "zstd").parquet(f"{folder}/counts")
-    counts = docs.sparkSession.read.parquet(f"{folder}/counts")
+    # Dealt by key first, so that lists of blocks are built after the shuffle and not sent through it.
+    counts = _stored(wanted.repartition("key").groupBy("key").agg(
+        F.sum("count").alias("count"), F.collect_list("block").alias("blocks")), f"{folder}/counts")
     words = counts.where("key < 0")
     total, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    values = words.select("key", F.col("count").cast("double").alias("value")).unionByName(
-        _log_probabilities(counts.where("key >= 0")))
-    known = wanted.select("block", "key").join(values, "key")
+    runs = counts.where("key >= 0")
+    values = words.select("key", "blocks", F.col("count").cast("double").alias("value")).unionByName(
+        runs.select("key", "blocks").join(_log_probabilities(runs, folder), "key"))
+    known = values.select(F.explode("blocks").alias("block"), "key", "value")
 
     def score(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         return _score_block(texts, found, total, kinds)
