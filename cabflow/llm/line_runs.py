@@ -5,9 +5,8 @@ repeat of that much text goes, whatever its neighbours are.
 
 Winnowing picks fingerprints: in every window of lines as long as a run, the line
 with the smallest hash.  Any repeated run of that length contains a fingerprint in both
-places.  Fingerprints that occur twice are joined with their positions, and the match is
-extended to both sides by comparing the windows around them; longer runs are covered by
-overlapping windows.  The first occurrence stays and later ones are deleted.  All steps are
+places, so windows whose fingerprint occurs once are left out.  The others are grouped by
+exact hashes of their lines; longer runs are covered by overlapping windows.  The first occurrence stays and later ones are deleted.  All steps are
 column functions.
 """
 
