@@ -59,15 +59,21 @@ def _align(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int
     return int(row[best]), int(ends[best])
 
 
+def _gram_length(text: str) -> int:
+    """The longest q-gram, up to ``Q``, of which one stays unchanged whatever the allowed edits hit."""
+    return min(Q, len(text) // (int(len(text) * EDIT_SHARE) + 1)) if len(text) >= Q else Q
+
+
 class Items:
     """An index of the q-grams of some benchmark items."""
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    def __init__(self, items: list[tuple[int, str]], q: int = Q) -> None:
+        self.q = q
         self.ids = [item_id for item_id, _ in items]
         self.texts = [_folded(text) for _, text in items]
         self.letters = [_letters(text) for text in self.texts]
         self.edits = [int(len(text) * EDIT_SHARE) for text in self.texts]
-        grams = [run_hashes(letters.astype(np.uint64), Q) for letters in self.letters]
+        grams = [run_hashes(letters.astype(np.uint64), q) for letters in self.letters]
         self.short = [n for n, text in enumerate(self.texts) if 0 < len(text) < Q]
         hashes = np.concatenate([np.empty(0, np.uint64), *grams])
         order = np.argsort(hashes, kind="stable")
@@ -82,7 +88,7 @@ class Items:
         text = _folded(text or "")
         letters = _letters(text)
         found = {(n, at, at + len(self.texts[n]), 0) for n in self.short for at in _occurrences(self.texts[n], text)}
-        hashes = run_hashes(letters.astype(np.uint64), Q)
+        hashes = run_hashes(letters.astype(np.uint64), self.q)
         at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
         first, last = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
         counts = last - first
@@ -113,7 +119,7 @@ class Items:
                     yield n, max(0, begin), start + end, edits
 
     def _needed(self, n: int) -> int:
-        return max(1, len(self.texts[n]) + 1 - Q * (self.edits[n] + 1))
+        return max(1, len(self.texts[n]) + 1 - self.q * (self.edits[n] + 1))
 
 
 def _occurrences(item: str, text: str) -> Iterator[int]:
@@ -143,8 +149,8 @@ def leaks_from(benchmark: DataFrame) -> Callable[[Column | str], Column]:
     lower case being equal.  Items shorter than ``Q`` characters must occur exactly.  Null or
     empty items and texts have no leaks.  Larger benchmarks are searched in several blocks.
     """
-    def searcher(items: list[tuple[int, str]]):
-        index = Items(items)
+    def searcher(items: list[tuple[int, str]], q: int):
+        index = Items([item for item in items if _gram_length(item[1]) == q], q)
 
         @F.pandas_udf(LEAKS)
         def find(texts: pd.Series) -> pd.Series:
@@ -152,5 +158,6 @@ def leaks_from(benchmark: DataFrame) -> Callable[[Column | str], Column]:
             return pd.Series([[dict(zip(names, leak)) for leak in index.find(text)] for text in texts], dtype=object)
         return find
 
-    searchers = [searcher(items) for items in _blocks(benchmark)]
+    searchers = [searcher(items, q) for items in _blocks(benchmark)
+                 for q in sorted({_gram_length(text) for _, text in items} or {Q})]
     return lambda text: F.concat(*[find(text) for find in searchers])
