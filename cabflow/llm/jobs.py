@@ -7,15 +7,18 @@ The tables are ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import (bpe, decontamination, language_id, language_model, line_runs, ngram_join, repeated_text,
-                         secrets, vector_search, warc)
+from cabflow.llm import (bpe, decontamination, fill_in_middle, language_id, language_model, line_runs, ngram_join,
+                         repeated_text, secrets, source_mixing, token_alignment, vector_search, warc)
 from cabflow.session import fresh_work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,9 +30,9 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
@@ -105,3 +108,28 @@ def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without long lines and runs of two lines that occurred before."""
     kept = line_runs.delete_repeated_runs(_table(spark, root, "documents"), lines=2)
     return kept.select("row.doc_id", "n_lines", "n_removed", F.col("kept").alias("text"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in every document."""
+    def content(name: str) -> bytes:
+        with open(tokenizer_path(tokenizer_folder, name), "rb") as file:
+            return file.read()
+
+    first, second = map(content, ALIGNED_FILES)
+    aligned = token_alignment.align_tokenizers(_table(spark, root, "documents"), first.decode(), second,
+                                               keep=lambda groups: sha256(groups.encode()).hexdigest())
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.col("groups").alias("groups_sha256"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a training mix takes of every document; sources weigh 5, 2, 1 in turn."""
+    weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), (F.col("place") % len(SOURCE_WEIGHTS) + 1).cast("int"))
+    mix = source_mixing.mix_sources(_table(spark, root, "documents"), source_mixing.word_count("text"), weight)
+    return mix.select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def filled_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for filling gaps, with digests of the output and of the text restored from it."""
+    return fill_in_middle.digests(fill_in_middle.cut_and_move(_table(spark, root, "documents")))
