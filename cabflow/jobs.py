@@ -155,9 +155,10 @@ def csv_scan(spark: SparkSession, root: str, quarantine: str | None = None) -> D
 
     Invalid lines are written to the folder ``quarantine``, by default a new one.
     """
-    parsed = csv_lines.parse_lines(_raw(spark, root).csv_lines())
-    parsed.rejects.write.mode("overwrite").parquet(quarantine or f"{fresh_work_dir(spark, 'csv')}/quarantine")
-    return parsed.records
+    work = fresh_work_dir(spark, "csv")
+    judged = csv_lines.parse_once(csv_lines.judge_lines(_raw(spark, root).csv_lines()), f"{work}/judged")
+    judged.where("NOT valid").select("file_name", "line_no", "line").write.mode("overwrite").parquet(quarantine or f"{work}/quarantine")
+    return judged.where("valid").drop("line", "valid")
 
 
 def csv_to_parquet(spark: SparkSession, root: str) -> DataFrame:
