@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from cabflow import schemas
 from cabflow.functions import source_month
-from cabflow.plans import analytics, audits, build, learning, materialize, models, reports, warehouse_queries
+from cabflow.plans import (analytics, audits, build, forecast, learning, materialize, model_checks, models, operations, reports,
+                           warehouse_queries)
 from cabflow.operators import sketches
 from cabflow.plans.storage import store_table
 from cabflow.session import fresh_database, fresh_work_dir, use_utc
@@ -384,6 +385,31 @@ def monthly_trip_volume(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def model_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store all models, then test the stored ones; failing rows per test."""
+    raw = _raw(spark, root)
+    db = fresh_database(spark, "tested")
+    build.build_models(spark, raw.green(), raw.yellow(), raw.fhv(), raw.zones(), db)
+    return model_checks.run_tests(build.stored_models(spark, db))
+
+
+def fare_outlier_report(spark: SparkSession, root: str) -> DataFrame:
+    """Trips whose fare per mile or per minute lies far outside that of their route and month."""
+    return model_checks.fare_outlier_report(build_facts(_raw(spark, root)))
+
+
+def total_amount_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per service and delivered month, totals against the sum of their charges."""
+    raw = _raw(spark, root)
+    return model_checks.total_amount_reconciliation(
+        {service: [raw.table(t) for t in lake.SERVICE_TABLES[service]] for service in ("yellow", "green")})
+
+
+def base_affiliation_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips whose affiliated base differs from the dispatching base, per base and month."""
+    return model_checks.base_affiliation_mismatch(models.stage_fhv(_raw(spark, root).fhv()))
+
+
 # -- analytic reports ----------------------------------------------------------
 
 def _facts_and_dim(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -463,6 +489,16 @@ def fhv_base_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     return analytics.fhv_base_monthly_volume(models.stage_fhv(_raw(spark, root).fhv()))
 
 
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """Largest number of trips under way at once, per service and date."""
+    return operations.peak_trips_under_way(build_facts(_raw(spark, root)))
+
+
+def shared_ride_potential(spark: SparkSession, root: str, gap_minutes: int = 5) -> DataFrame:
+    """Routes whose trips started within minutes of each other."""
+    return operations.shared_ride_potential(build_facts(_raw(spark, root)), gap_minutes)
+
+
 def approx_distinct_routes(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct zone pairs per service and source month over all raw rows."""
     raw = _raw(spark, root)
@@ -598,6 +634,12 @@ def tip_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
     return learning.tip_likelihood(build_facts(_raw(spark, root)), f"{work}/model")
 
 
+def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly pickups per zone forecast a day ahead for the second half of 2020, with the error."""
+    work = fresh_work_dir(spark, "demand-model")
+    return forecast.zone_demand(build_facts(_raw(spark, root)), f"{work}/model", f"{work}/forecasts")
+
+
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
     """Yellow trips of the newer file layout forced into the fixed 19-column yellow schema."""
     return conform(_raw(spark, root).table("yellow_trips_v2"), schemas.YELLOW)

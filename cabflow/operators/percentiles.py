@@ -82,6 +82,26 @@ def continuous_percentiles(
     return out
 
 
+def quartile_fences(df: DataFrame, group: Sequence[str], value: str, reach: int) -> DataFrame:
+    """Exact bounds ``reach`` times the distance between the quartiles beyond them, per group.
+
+    Quartiles are interpolated as in ``continuous_percentiles``, which can end on quarters of a
+    value's last place; ``low4`` and ``high4`` are therefore four times the bounds, so that
+    decimals stay exact.  Groups whose values are all NULL get no row.
+    """
+    c = _value_counts(df, group, value)
+    parts = []
+    for quarter in (1, 3):
+        position = F.col(_N) * quarter - quarter
+        at = F.floor(position / 4)
+        parts += [F.min(F.when(F.col(_CUM) > at, F.col(value))).alias(f"__at{quarter}"),
+                  F.min(F.when(F.col(_CUM) > F.least(at + 1, F.col(_N) - 1), F.col(value))).alias(f"__next{quarter}"),
+                  F.first(position % 4).cast("decimal(1,0)").alias(f"__part{quarter}")]
+    first4, third4 = (F.col(f"__at{q}") * 4 + (F.col(f"__next{q}") - F.col(f"__at{q}")) * F.col(f"__part{q}") for q in (1, 3))
+    return c.groupBy(*group).agg(*parts).select(
+        *group, (first4 - (third4 - first4) * reach).alias("low4"), (third4 + (third4 - first4) * reach).alias("high4"))
+
+
 def approx_percentiles(
     df: DataFrame,
     group: Sequence[str],

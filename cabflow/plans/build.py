@@ -68,6 +68,12 @@ def build_models(
     return spark.createDataFrame(counts, "model string, rows bigint")
 
 
+def stored_models(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The models that ``build_models`` stored under ``database``, by name."""
+    tables = {"dim_zones", "fact_trips", "quarterly_revenue", "monthly_fare_percentiles", "fhv_traveltime_p90"}
+    return {name: spark.table(f"{database}.{name}" if name in tables else f"{database}_{name}") for name in MODEL_ORDER}
+
+
 MERGE_KEYS = ["service_type", "tripid"]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cabflow import jobs
-from cabflow.plans import analytics, audits, blocks, build, models, reports, warehouse_queries
+from cabflow.plans import analytics, audits, blocks, build, model_checks, models, operations, reports, warehouse_queries
 from cabflow.sources import csv_lines
 from cabflow.streaming import trips as stream_trips
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
@@ -58,6 +58,12 @@ CASES = {
     "average_speed_by_borough": (jobs.average_speed_by_borough, analytics.AVERAGE_SPEED_BY_BOROUGH_SQL),
     "fhv_base_monthly_volume": (jobs.fhv_base_monthly_volume, analytics.FHV_BASE_MONTHLY_VOLUME_SQL),
     "route_duration_percentiles": (jobs.route_duration_percentiles, analytics.ROUTE_DURATION_PERCENTILES_SQL),
+    "peak_trips_under_way": (jobs.peak_trips_under_way, operations.PEAK_TRIPS_UNDER_WAY_SQL),
+    "shared_ride_potential": (jobs.shared_ride_potential, operations.SHARED_RIDE_POTENTIAL_SQL),
+    "model_tests": (jobs.model_tests, model_checks.MODEL_TESTS_SQL),
+    "fare_outlier_report": (jobs.fare_outlier_report, model_checks.FARE_OUTLIER_REPORT_SQL),
+    "total_amount_reconciliation": (jobs.total_amount_reconciliation, model_checks.TOTAL_AMOUNT_RECONCILIATION_SQL),
+    "base_affiliation_mismatch": (jobs.base_affiliation_mismatch, model_checks.BASE_AFFILIATION_MISMATCH_SQL),
     "build_models": (jobs.build_models, build.BUILD_MODELS_SQL),
     "streaming_trip_ingest": (jobs.streaming_trip_ingest, stream_trips.STREAMING_TRIP_INGEST_SQL),
     "streaming_zone_counts": (jobs.streaming_zone_counts, stream_trips.STREAMING_ZONE_COUNTS_SQL),
