@@ -7,6 +7,8 @@ write them under a fresh database in the shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from cabflow.plans import (analytics, audits, build, forecast, learning, materia
                            warehouse_queries)
 from cabflow.operators import sketches
 from cabflow.plans.storage import store_table
-from cabflow.session import fresh_database, fresh_work_dir, use_utc
+from cabflow.session import checkpoint_root, fresh_database, fresh_work_dir, lasting_database, use_utc
 from cabflow.sources import csv_lines, jdbc, lake, warehouse
 from cabflow.operators.conform import conform
 from cabflow.sources.tables import RawTrips, table_path
@@ -40,16 +42,20 @@ FACT_INPUTS = ("green_trips", "yellow_trips", "yellow_trips_v2", "taxi_zones")
 
 
 def stored_facts_path(raw: RawTrips) -> str:
-    """Folder of the trip fact table, written once per version of the input files."""
+    """Folder of the trip fact table, partitioned by pickup month and written once per version of the input files."""
     return materialize.stored_path(
-        raw.spark, "fact_trips", [table_path(raw.root, t) for t in FACT_INPUTS],
-        lambda folder: compute_facts(raw).write.mode("errorifexists").parquet(folder))
+        raw.spark, "fact_trips_by_month", [table_path(raw.root, t) for t in FACT_INPUTS],
+        lambda folder: reports.with_pickup_month(compute_facts(raw)).hint("rebalance", reports.PICKUP_MONTH)
+        .write.mode("errorifexists").partitionBy(reports.PICKUP_MONTH).parquet(folder))
 
 
 def build_facts(raw: RawTrips) -> DataFrame:
     """The trip fact table of the raw tables, computed once per version of the
-    input files and read from the stored copy by later jobs."""
-    return raw.spark.read.parquet(stored_facts_path(raw))
+    input files and read from the stored copy by later jobs.
+
+    It has the pickup month as an extra column, by which date ranges skip folders.
+    """
+    return materialize.remembered(raw.spark, stored_facts_path(raw))
 
 
 def build_fhv_facts(raw: RawTrips) -> DataFrame:
@@ -87,8 +93,8 @@ def fact_trips(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     path = stored_facts_path(raw)
     db = fresh_database(spark, "models")
-    schema = spark.read.parquet(path).schema
-    return warehouse.register_external(spark, f"{db}.fact_trips", path, schema)
+    schema = build_facts(raw).schema
+    return warehouse.register_external(spark, f"{db}.fact_trips", path, schema).select(*schemas.FACT_COLUMNS)
 
 
 def dim_fhv_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -170,13 +176,16 @@ def csv_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     return lake.read_converted(spark, out)
 
 
-def ingest_csv_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Daily ingest: CSV to Parquet under raw/ in a lake, then load-overwrite a table from it."""
+def ingest_csv_to_warehouse(spark: SparkSession, root: str, files: Iterable[str] | None = None) -> DataFrame:
+    """Daily ingest: CSV to Parquet under raw/ in a lake, then load-overwrite a table from all that is landed.
+
+    ``files`` names the files to ingest, by default all; those ingested before stay.
+    """
     raw = _raw(spark, root)
-    work = fresh_work_dir(spark, "lake")
-    landed = f"{work}/raw/yellow_csv"
-    lake.csv_to_parquet(raw.csv_lines(), landed, quarantine=f"{work}/quarantine/yellow_csv")
-    db = fresh_database(spark, "warehouse")
+    folder = f"{checkpoint_root(spark).rstrip('/')}/cabflow-csv-lake-{_version(raw, ['trip_csv_lines'])}"
+    landed = f"{folder}/raw/yellow_csv"
+    lake.csv_to_parquet(raw.csv_lines(), landed, files, quarantine=f"{folder}/quarantine/yellow_csv")
+    db = _warehouse(raw, ["trip_csv_lines"])
     table = warehouse.load_overwrite(spark, f"{db}.yellow_csv_trips", landed)
     columns = ["file_name", "line_no"] + [f.name for f in schemas.YELLOW_CSV.fields]
     return table.select(*columns)
@@ -214,70 +223,81 @@ def ingest_csv_to_database(spark: SparkSession, root: str, url: str | None = Non
 
 # -- landing and the warehouse -------------------------------------------------
 
-def _land_all(spark: SparkSession, raw: RawTrips) -> str:
-    work = fresh_work_dir(spark, "lake")
-    lake.land_services({s: [raw.table(t) for t in ts] for s, ts in lake.SERVICE_TABLES.items()}, work)
-    return work
+def _version(raw: RawTrips, tables: Iterable[str]) -> str:
+    """Tells one state of the input files from another."""
+    return materialize.fingerprint(raw.spark, [table_path(raw.root, t) for t in tables])
+
+
+def _lake(raw: RawTrips, services: Iterable[str] = tuple(lake.SERVICE_TABLES)) -> str:
+    """The lake that belongs to the folder's trips, with all months of ``services`` landed.
+
+    Later jobs and sessions find it and land only what is missing.
+    """
+    tables = [t for ts in lake.SERVICE_TABLES.values() for t in ts]
+    folder = f"{checkpoint_root(raw.spark).rstrip('/')}/cabflow-lake-{_version(raw, tables)}"
+    lake.land_missing({s: [raw.table(t) for t in lake.SERVICE_TABLES[s]] for s in services}, folder)
+    return folder
+
+
+def _warehouse(raw: RawTrips, tables: Iterable[str]) -> str:
+    """The catalog database that belongs to the folder's tables; jobs replace the tables in it."""
+    return lasting_database(raw.spark, f"cabflow_warehouse_{_version(raw, tables)}")
 
 
 def monthly_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Conform and land every monthly file of the three services; rows per service and month."""
-    raw = _raw(spark, root)
-    work = _land_all(spark, raw)
-    return lake.landed_counts(spark, work, lake.SERVICE_TABLES)
+    """Conform and land every monthly file of the three services; rows per service and month.
+
+    Months that an earlier run finished are not landed again.
+    """
+    return lake.landed_counts(spark, _lake(_raw(spark, root)), lake.SERVICE_TABLES)
 
 
 def month_replace(spark: SparkSession, root: str, service: str = "yellow", month: str = "2019-03") -> DataFrame:
-    """Land everything, then land one service-month again; rows per service and month afterwards."""
+    """Land one service-month of the lake again; rows per service and month afterwards."""
     raw = _raw(spark, root)
-    work = _land_all(spark, raw)
-    lake.land_month([raw.table(t) for t in lake.SERVICE_TABLES[service]], service, month, work)
-    return lake.landed_counts(spark, work, lake.SERVICE_TABLES)
+    landed = _lake(raw)
+    lake.land_month([raw.table(t) for t in lake.SERVICE_TABLES[service]], service, month, landed)
+    return lake.landed_counts(spark, landed, lake.SERVICE_TABLES)
 
 
 _EXTERNAL_COLUMNS = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",
                      "DOLocationID", "fare_amount", "total_amount", "source_month"]
 
 
-def _yellow_external(spark: SparkSession, raw: RawTrips) -> tuple[str, str, str]:
-    work = fresh_work_dir(spark, "lake")
-    lake.land_services({"yellow": [raw.table(t) for t in lake.SERVICE_TABLES["yellow"]]}, work)
-    db = fresh_database(spark, "warehouse")
+def _yellow_external(spark: SparkSession, raw: RawTrips) -> tuple[str, str]:
+    """The warehouse, and the name in it that stands for the landed yellow files."""
     schema = T.StructType(schemas.YELLOW.fields + [T.StructField("source_month", T.StringType())])
-    name = f"{db}.yellow_external"
-    warehouse.register_external(spark, name, lake.service_path(work, "yellow"), schema)
-    return work, db, name
+    db = _warehouse(raw, lake.SERVICE_TABLES["yellow"])
+    warehouse.register_growing(spark, f"{db}.yellow_external", lake.service_path(_lake(raw, ["yellow"]), "yellow"), schema)
+    return db, f"{db}.yellow_external"
 
 
 def external_table(spark: SparkSession, root: str) -> DataFrame:
     """A table name over the landed yellow files, read in full."""
-    _, _, name = _yellow_external(spark, _raw(spark, root))
+    _, name = _yellow_external(spark, _raw(spark, root))
     return spark.table(name).select(*_EXTERNAL_COLUMNS)
 
 
 def ctas_replace(spark: SparkSession, root: str) -> DataFrame:
-    """A managed copy of the external yellow table."""
-    _, db, name = _yellow_external(spark, _raw(spark, root))
-    managed = warehouse.replace_managed(spark, f"{db}.yellow_managed", spark.table(name))
-    return managed.select(*_EXTERNAL_COLUMNS)
+    """The managed yellow table, replaced with a copy of the external one."""
+    db, name = _yellow_external(spark, _raw(spark, root))
+    return warehouse.replace_managed(spark, f"{db}.yellow_managed", spark.table(name)).select(*_EXTERNAL_COLUMNS)
 
 
 def distinct_pickup_locations(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct pickup ids on the external table and on its managed copy."""
-    _, db, name = _yellow_external(spark, _raw(spark, root))
-    managed = warehouse.replace_managed(spark, f"{db}.yellow_managed", spark.table(name))
-
+    """Distinct pickup ids on the external table and on its managed copy, which is made if there is none yet."""
+    db, name = _yellow_external(spark, _raw(spark, root))
+    if not spark.catalog.tableExists(f"{db}.yellow_managed"):
+        warehouse.replace_managed(spark, f"{db}.yellow_managed", spark.table(name))
     return (warehouse_queries.distinct_pickups(spark.table(name), "external")
-            .unionByName(warehouse_queries.distinct_pickups(managed, "managed")))
+            .unionByName(warehouse_queries.distinct_pickups(spark.table(f"{db}.yellow_managed"), "managed")))
 
 
 def load_overwrite(spark: SparkSession, root: str, pattern: str = "source_month=*") -> DataFrame:
     """Replace a table's contents with the landed green files matching ``pattern``."""
     raw = _raw(spark, root)
-    work = fresh_work_dir(spark, "lake")
-    lake.land_services({"green": [raw.table("green_trips")]}, work)
-    base = lake.service_path(work, "green")
-    db = fresh_database(spark, "warehouse")
+    base = lake.service_path(_lake(raw, ["green"]), "green")
+    db = _warehouse(raw, lake.SERVICE_TABLES["green"])
     table = warehouse.load_overwrite(spark, f"{db}.green", f"{base}/{pattern}", base_path=base)
     return table.select("VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID",
                         "DOLocationID", "fare_amount", "total_amount", "trip_type",

@@ -108,10 +108,10 @@ CREATE_NAMESPACE_SQL = f"WITH {DIM_ZONES_STEPS_SQL} SELECT * FROM dim_zones"
 
 
 def empty_table_replace(spark: SparkSession, root: str) -> DataFrame:
-    """A table replaced by an empty one shaped like the yellow trips, read back."""
+    """A table, here of zones, replaced by an empty one shaped like the yellow trips, read back."""
     raw = _raw(spark, root)
     db = fresh_database(spark, "empty")
-    store_table(raw.table("yellow_trips"), f"{db}.yellow")
+    store_table(raw.zones(), f"{db}.yellow")
     return store_table(raw.table("yellow_trips").limit(0), f"{db}.yellow")
 
 

@@ -66,6 +66,14 @@ def stored_path(spark: SparkSession, name: str, inputs: Iterable[str],
     return final
 
 
+def remembered(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet files at ``path``, a folder that never changes; a session lists them once."""
+    view = f"cabflow_stored_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
+    if not spark.catalog.tableExists(view):
+        spark.read.parquet(path).createOrReplaceTempView(view)
+    return spark.table(view)
+
+
 def reuse_or_build(spark: SparkSession, name: str, inputs: Iterable[str], build: Callable[[], DataFrame]) -> DataFrame:
     """The table ``build()`` returns for the current version of ``inputs``, stored once."""
     path = stored_path(spark, name, inputs, lambda folder: build().write.mode("errorifexists").parquet(folder))

@@ -28,8 +28,19 @@ FARE_QUANTILES = {"p97": 0.97, "p95": 0.95, "p90": 0.90}
 VALID_PAYMENTS = ("Cash", "Credit card")
 
 
+# Column by which stored trips are partitioned: 201906 for June 2019.
+PICKUP_MONTH = "pickup_month"
+
+
+def with_pickup_month(trips: DataFrame) -> DataFrame:
+    """``trips`` with the column that partitions them when they are stored."""
+    return trips.withColumn(PICKUP_MONTH, F.year("pickup_datetime") * 100 + F.month("pickup_datetime"))
+
+
 def pickup_date_between(df: DataFrame, start: str, end: str, col: str = "pickup_datetime") -> DataFrame:
-    """Rows whose pickup date lies in [start, end], both inclusive."""
+    """Rows whose pickup date lies in [start, end], both inclusive; of partitioned trips only those months are read."""
+    if PICKUP_MONTH in df.columns:
+        df = df.where(F.col(PICKUP_MONTH).between(*[int(day[:4] + day[5:7]) for day in (start, end)]))
     return df.where(F.to_date(F.col(col)).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 

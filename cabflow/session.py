@@ -71,6 +71,16 @@ def fresh_database(spark: SparkSession, label: str) -> str:
     return name
 
 
+def lasting_database(spark: SparkSession, name: str) -> str:
+    """The catalog database ``name``, created if the catalog doesn't have it.
+
+    A later session with the same catalog finds its tables and replaces them.
+    """
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{fresh_work_dir(spark, name)}'")
+    return name
+
+
 # Target bytes of shuffle data per reduce task, and of input per scan task.
 SHUFFLE_BYTES_PER_PARTITION = 256 * 1024 * 1024
 SCAN_BYTES_PER_PARTITION = 256 * 1024 * 1024

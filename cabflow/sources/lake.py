@@ -64,6 +64,25 @@ def land_services(sources: Mapping[str, Iterable[DataFrame]], lake: str) -> None
         write_months(conform_service(list(tables), service), service_path(lake, service))
 
 
+def landed_months(spark: SparkSession, lake: str, service: str) -> set[str]:
+    """Source months that have a folder in the landed dataset; a folder appears only once it is complete."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(service_path(lake, service))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return {name.partition("=")[2] for name in names if name.startswith("source_month=")}
+
+
+def land_missing(sources: Mapping[str, Iterable[DataFrame]], lake: str) -> None:
+    """Land those months of every service that are not landed yet, so a stopped backfill goes on where it was."""
+    for service, tables in sources.items():
+        trips = conform_service(list(tables), service)
+        landed = landed_months(trips.sparkSession, lake, service)
+        months = {row[0] for row in trips.select("source_month").distinct().collect()}
+        if months - landed:
+            write_months(trips.where(~F.col("source_month").isin(*landed)) if landed else trips, service_path(lake, service))
+
+
 def land_month(sources: Iterable[DataFrame], service: str, month: str, lake: str) -> None:
     """Land one service-month again from the raw rows whose file names it, replacing that partition only."""
     picked = [t.where(source_month("source_file") == F.lit(month)) for t in sources]

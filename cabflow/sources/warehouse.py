@@ -1,8 +1,9 @@
 """Warehouse tables over the lake: external, managed, and date-partitioned.
 
-* ``register_external`` names a Parquet folder without copying it.  The table
-  is declared with a schema but no catalog partitions, so month folders
-  added later are discovered when it is read.
+* ``register_external`` names a Parquet folder without copying it, as a table
+  whose list of files a session remembers: for folders that don't change.
+* ``register_growing`` names a folder to which files are added: every read
+  looks for its files again.
 * ``replace_managed`` copies a query result into a managed table (create or
   replace); it refuses to replace a table its own query reads.
 * ``load_overwrite`` replaces a table's contents from landed files.
@@ -29,6 +30,21 @@ def register_external(spark: SparkSession, name: str, location: str, schema: T.S
     return spark.table(name)
 
 
+def register_growing(spark: SparkSession, name: str, location: str, schema: T.StructType) -> DataFrame:
+    """Register ``name`` over the Parquet files that ``location`` has at the time of each read.
+
+    Replaces any earlier definition of the name.
+    """
+    spark.sql(f"DROP {'VIEW' if _is_view(spark, name) else 'TABLE'} IF EXISTS {name}")
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+    spark.sql(f"CREATE VIEW {name} AS SELECT {columns} FROM parquet.`{location}`")
+    return spark.table(name)
+
+
+def _is_view(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
+
+
 def replace_managed(spark: SparkSession, name: str, source: DataFrame) -> DataFrame:
     """Create or replace the managed table ``name`` with the rows of ``source``."""
     return store_table(source, name)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabflow import schemas
+from cabflow import jobs, schemas
 from cabflow.sources import csv_lines, jdbc, lake, warehouse
 from cabflow.sources.tables import RawTrips
 
@@ -110,12 +110,12 @@ def test_external_table_sees_new_months_and_ctas_replaces(spark, tiny):
     schema = T.StructType(schemas.YELLOW.fields + [T.StructField("source_month", T.StringType())])
     db = f"t_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{fresh('db')}'")
-    ext = warehouse.register_external(spark, f"{db}.ext", lake.service_path(root, "yellow"), schema)
+    ext = warehouse.register_growing(spark, f"{db}.ext", lake.service_path(root, "yellow"), schema)
+    assert ext.schema == schema
     n1 = ext.count()
     lake.land_services({"yellow": [raw.table("yellow_trips_v2")]}, root)
-    spark.catalog.refreshTable(f"{db}.ext")
     assert spark.table(f"{db}.ext").count() == n1 + raw.table("yellow_trips_v2").count()
-    warehouse.register_external(spark, f"{db}.ext", lake.service_path(root, "yellow"), schema)
+    warehouse.register_growing(spark, f"{db}.ext", lake.service_path(root, "yellow"), schema)
     m1 = warehouse.replace_managed(spark, f"{db}.managed", spark.table(f"{db}.ext")).count()
     m2 = warehouse.replace_managed(spark, f"{db}.managed", spark.table(f"{db}.ext")).count()
     assert m1 == m2 == spark.table(f"{db}.ext").count()
@@ -123,6 +123,32 @@ def test_external_table_sees_new_months_and_ctas_replaces(spark, tiny):
         warehouse.replace_managed(spark, f"{db}.managed", spark.table(f"{db}.managed"))
 
 
+def test_stopped_backfill_goes_on_and_tables_are_replaced(spark, tiny, monkeypatch):
+    raw = RawTrips(spark, tiny)
+    root = fresh("lake")
+    fhv = raw.table("fhv_trips")
+    early = fhv.where(F.col("source_file") < "fhv_tripdata_2019-05")
+    lake.land_missing({"fhv": [early]}, root)
+    before = {f for f in lake.read_landed(spark, root, "fhv").inputFiles()}
+    lake.land_missing({"fhv": [fhv]}, root)
+    assert before < set(lake.read_landed(spark, root, "fhv").inputFiles())
+    assert lake.read_landed(spark, root, "fhv").count() == fhv.count()
+
+    def never(*_):
+        raise AssertionError("nothing is left to land")
+
+    monkeypatch.setattr(lake, "write_months", never)
+    lake.land_missing({"fhv": [fhv]}, root)
+    monkeypatch.undo()
+
+    # The same jobs again find their tables and replace the contents.
+    name = raw.csv_lines().select("file_name").first()[0]
+    for job in (jobs.ctas_replace, jobs.load_overwrite, jobs.ingest_csv_to_warehouse, jobs.monthly_backfill):
+        assert job(spark, tiny).count() == job(spark, tiny).count() > 0
+    assert jobs.load_overwrite(spark, tiny, "source_month=2019-0*").count() < jobs.load_overwrite(spark, tiny).count()
+    assert jobs.ingest_csv_to_warehouse(spark, tiny, [name]).count() == jobs.csv_scan(spark, tiny).count()
+
+
 def test_date_partitions_prune_and_bound_midnight(spark, tiny):
     db = f"t_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{fresh('db')}'")

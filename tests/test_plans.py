@@ -73,6 +73,8 @@ def test_reports_read_the_stored_facts_pruned(spark, tiny):
     read = scans[0].split("ReadSchema: ")[1]
     assert "total_amount" in read and "fare_amount" not in read and "tripid" not in read
     assert "pickup_datetime" in scans[0].split("PushedFilters")[1]
+    partitions = scans[0].split("PartitionFilters: ")[1].split("]")[0]
+    assert "201901" in partitions and "202012" in partitions
 
 
 def test_drop_off_range_reads_only_matching_dates(spark, tiny):
