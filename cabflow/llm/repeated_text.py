@@ -6,7 +6,9 @@ window, the one with the smallest hash.  Equal windows have equal anchors, so th
 sketch never counts a window too low.  The merged sketch, reduced to one bit per cell
 ("seen in more than one document") and of fixed size, goes to every task.  A second
 pass groups exactly the windows whose anchor may be repeated; a full sketch only sends
-more windows there.  Grouping uses 128-bit hashes of the windows' words.
+more windows there.  Grouping uses 128-bit hashes of the windows' words.  The keys found
+in several documents fill a second sketch, so that a third pass sends little else to the
+join that says where they are.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.hashing import mix, run_hashes, word_hashes
+from cabflow.session import fresh_work_dir
 
 SKETCH_ROWS = 2
 ROW_BITS = 26
@@ -41,6 +44,25 @@ def _cells(anchors: np.ndarray) -> np.ndarray:
     return np.stack([cells.astype(np.int64) + (row << ROW_BITS) for row, cells in enumerate(rows)])
 
 
+def _bits(cells: DataFrame) -> np.ndarray:
+    """A bit for every sketch cell: whether it is among the column ``cell``."""
+    bitmaps = (cells.groupBy(F.expr("cell div 32768").alias("part"))
+               .agg(F.bitmap_construct_agg(F.expr("cell % 32768")).alias("bits")).collect())
+    bits = np.zeros((SKETCH_ROWS << ROW_BITS) // 8, np.uint8)
+    for part, packed in bitmaps:
+        start = part * BITMAP_BITS // 8
+        bits[start:start + len(packed)] = np.frombuffer(packed, np.uint8)
+    return bits
+
+
+def _among(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether the cells of each value are set in all rows of the sketch."""
+    found = np.ones(len(values), bool)
+    for cells in _cells(values):
+        found &= (bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1
+    return found
+
+
 def _repeated_cells(docs: DataFrame, window: int) -> np.ndarray:
     """A bit for every sketch cell: whether more than one document falls into it."""
     def sketch(batches):
@@ -53,15 +75,16 @@ def _repeated_cells(docs: DataFrame, window: int) -> np.ndarray:
             cells, counts = np.unique(np.concatenate(cells), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], ["cell", "docs"])
 
-    merged = (docs.select("text").mapInArrow(sketch, "cell long, docs long")
-              .groupBy("cell").agg(F.sum("docs").alias("docs")).where("docs > 1"))
-    bitmaps = (merged.groupBy(F.expr("cell div 32768").alias("part"))
-               .agg(F.bitmap_construct_agg(F.expr("cell % 32768")).alias("bits")).collect())
-    bits = np.zeros((SKETCH_ROWS << ROW_BITS) // 8, np.uint8)
-    for part, packed in bitmaps:
-        start = part * BITMAP_BITS // 8
-        bits[start:start + len(packed)] = np.frombuffer(packed, np.uint8)
-    return bits
+    return _bits(docs.select("text").mapInArrow(sketch, "cell long, docs long")
+                 .groupBy("cell").agg(F.sum("docs").alias("docs")).where("docs > 1"))
+
+
+def _key_cells(keys: DataFrame) -> np.ndarray:
+    """A bit for every sketch cell that a key falls into."""
+    def cells(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_cells(batch["key1"].to_numpy().astype(np.uint64)).ravel())], ["cell"])
+    return _bits(keys.select("key1").mapInArrow(cells, "cell long"))
 
 
 def _keep(batches):
@@ -89,33 +112,39 @@ def remove_repeated(docs: DataFrame, window: int = 50) -> DataFrame:
     rows that share an id don't count as earlier than each other.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    repeated = docs.sparkSession.sparkContext.broadcast(_repeated_cells(docs, window))
-
-    def windows(batches):
-        bits = repeated.value
-        for batch in batches:
-            found = [(np.empty(0, np.int64),) * 5]
-            for doc_id, copy, text in zip(*(batch[name].to_pylist() for name in ("doc_id", "copy", "text"))):
-                hashes = word_hashes(text)
-                if len(hashes) < window:
-                    continue
-                anchors = _anchors(hashes, window)
-                likely = np.ones(len(anchors), bool)
-                for cells in _cells(anchors):
-                    likely &= (bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1
-                at = np.flatnonzero(likely)
-                if len(at):
-                    keys = [run_hashes(hashes, window, lane)[at].astype(np.int64) for lane in (0, 1)]
-                    found.append((*keys, np.full(len(at), doc_id), np.full(len(at), copy), at))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)],
-                                             ["key1", "key2", "doc_id", "copy", "start"])
-
+    spark = docs.sparkSession
     marked = docs.withColumn("copy", F.xxhash64("text"))
-    likely = marked.where("doc_id is not null").mapInArrow(
-        windows, "key1 long, key2 long, doc_id long, copy long, start long")
-    first = (likely.groupBy("key1", "key2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").drop("last"))
-    later = (likely.join(first, ["key1", "key2"]).where("doc_id > first")
+
+    def windows(repeated: np.ndarray, keys: np.ndarray | None = None) -> DataFrame:
+        """The windows whose anchor may be repeated; with ``keys``, only those whose key may be among them."""
+        sketches = spark.sparkContext.broadcast((repeated, keys))
+
+        def run(batches):
+            repeated, among = sketches.value
+            for batch in batches:
+                found = [(np.empty(0, np.int64),) * 5]
+                for doc_id, copy, text in zip(*(batch[name].to_pylist() for name in ("doc_id", "copy", "text"))):
+                    hashes = word_hashes(text)
+                    if len(hashes) < window:
+                        continue
+                    at = np.flatnonzero(_among(repeated, _anchors(hashes, window)))
+                    first = run_hashes(hashes, window)[at]
+                    if among is not None:
+                        chosen = _among(among, first)
+                        at, first = at[chosen], first[chosen]
+                    if len(at):
+                        second = run_hashes(hashes, window, 1)[at]
+                        found.append((first.astype(np.int64), second.astype(np.int64), np.full(len(at), doc_id), np.full(len(at), copy), at))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)],
+                                                 ["key1", "key2", "doc_id", "copy", "start"])
+        return marked.where("doc_id is not null").mapInArrow(run, "key1 long, key2 long, doc_id long, copy long, start long")
+
+    repeated = _repeated_cells(docs, window)
+    folder = fresh_work_dir(spark, "passages")
+    (windows(repeated).groupBy("key1", "key2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+     .where("first < last").drop("last").write.parquet(folder + "/first"))
+    first = spark.read.parquet(folder + "/first")
+    later = (windows(repeated, _key_cells(first)).join(first, ["key1", "key2"]).where("doc_id > first")
              .groupBy("doc_id", "copy").agg(F.collect_set("start").alias("starts")))
     return (marked.join(later, ["doc_id", "copy"], "left").select("doc_id", "text", "starts", F.lit(window).alias("window"))
             .mapInPandas(_keep, "doc_id long, n_words long, n_removed long, kept string"))
