@@ -78,10 +78,12 @@ class WarcReader(DataSourceReader):
     def _wants(self, row: dict) -> bool:
         return all(row[column] is not None if values is None else row[column] in values for column, values in self.wanted)
 
-    def read(self, partition: FilePartition):
+    def read(self, partition: FilePartition | None):
+        if partition is None:  # Spark asks for one when there are no files.
+            return
         rows, held = {column: [] for column in self.columns}, 0
         kinds = pa.schema([(column, pa.binary() if column == "payload" else pa.string()) for column in self.columns])
-        with self._open()[0].open_input_file(partition.path) as raw, io.BufferedReader(raw, 1 << 18) as file:
+        with self._open()[0].open_input_stream(partition.path) as raw, io.BufferedReader(raw, 1 << 18) as file:
             while (header := _header(file)) is not None:
                 length = int(header["content-length"])
                 row = {column: header.get(field.lower()) for column, field in HEADER_FIELDS.items()}
@@ -90,7 +92,7 @@ class WarcReader(DataSourceReader):
                     row["payload"] = file.read(length)
                     held += length
                 else:
-                    file.seek(length, io.SEEK_CUR)
+                    _skip(file, length)
                 if wanted:
                     held += 500
                     for column, values in rows.items():
@@ -101,6 +103,11 @@ class WarcReader(DataSourceReader):
         yield pa.RecordBatch.from_pydict(rows, kinds)
 
 
+def _skip(file, length: int) -> None:
+    while length > 0:
+        length -= len(file.read(min(length, 1 << 18))) or length
+
+
 def _header(file) -> dict[str, str] | None:
     """The fields of the next record's header, by lower-case name; None at the end of the file."""
     line = file.readline()
@@ -123,7 +130,7 @@ def _field(name: str, value: Column) -> Column:
 
 
 def write_pages(pages: DataFrame, folder: str) -> None:
-    """Write a record for each row of ``pages`` (page_id, url, html) to archives in ``folder``.
+    """Write a record for each row of ``pages`` (page_id, url, html) to gzipped archives in ``folder``.
 
     Of the pages with equal html of at least ``MIN_REVISIT_BYTES`` bytes, the one with the
     smallest page_id becomes a response record; the others become revisit records that
@@ -132,10 +139,14 @@ def write_pages(pages: DataFrame, folder: str) -> None:
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("length", F.octet_length("html")).withColumn("digest", F.sha2("html", 256))
-    repeated = (rows.where(F.col("length") >= MIN_REVISIT_BYTES).groupBy("digest")
-                .agg(F.min("page_id").alias("first"), F.count("digest").alias("copies")).where("copies > 1").drop("copies"))
-    rows = rows.join(repeated, "digest", "left")
-    revisit = F.coalesce(~F.col("first").eqNullSafe(F.col("page_id")) & F.col("first").isNotNull(), F.lit(False))
+    # Only ids and digests meet by digest; the pages themselves are dealt by id, so copies of one page don't gather.
+    keys = rows.where(F.col("length") >= MIN_REVISIT_BYTES).select("page_id", "digest")
+    repeated = (keys.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("digest").alias("copies"))
+                .where("copies > 1 AND first IS NOT NULL").drop("copies"))
+    revisits = (keys.join(repeated, "digest").where(~F.col("first").eqNullSafe(F.col("page_id")))
+                .groupBy(F.col("page_id").alias("later"), F.col("digest").alias("same")).agg(F.min("first").alias("first")))
+    rows = rows.join(revisits, F.col("page_id").eqNullSafe(F.col("later")) & (F.col("digest") == F.col("same")), "left")
+    revisit = F.col("first").isNotNull()
     header = F.concat_ws(
         "", F.lit("WARC/1.1\r\n"),
         _field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
@@ -149,7 +160,7 @@ def write_pages(pages: DataFrame, folder: str) -> None:
         F.lit("Content-Type: text/html; charset=utf-8\r\n"),
         _field("Content-Length", F.when(revisit, 0).otherwise(F.col("length"))))
     record = F.concat(header, F.lit("\r\n"), F.when(revisit, "").otherwise(F.col("html")))
-    (rows.select(record.alias("value")).write.mode("error").option("lineSep", "\r\n\r\n")
+    (rows.select(record.alias("value")).write.mode("error").option("lineSep", "\r\n\r\n").option("compression", "gzip")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
 
