@@ -81,7 +81,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, seed: int = 7) ->
     Returns query_id, rank (from 1), vec_id and score, the inner product of the original
     vectors in double precision; ties go to the smaller vec_id.  Rows with a null id, and
     vectors that are null, all zero or not finite take no part.  All vectors must have
-    one length.  Rows that share an id are searched one by one.
+    one length.  Rows that share an id are searched one by one; each id is found once a query,
+    with its best score.
     """
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"), is_query.alias("asks"))
@@ -112,6 +113,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, seed: int = 7) ->
         return _search(asking, block, k, centre, rotation)
 
     found = queries.groupBy("group", "block").cogroup(searched.groupBy("group", "block")).applyInPandas(search, result)
+    # A query that is there twice finds every neighbour twice.
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
