@@ -514,6 +514,17 @@ def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
     return operations.peak_trips_under_way(build_facts(_raw(spark, root)))
 
 
+def zone_taxi_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Taxis that must stand in each zone at the start of a date."""
+    return operations.zone_taxi_stock(build_facts(_raw(spark, root)))
+
+
+def feed_gap_report(spark: SparkSession, root: str, min_hours: int = 24) -> DataFrame:
+    """Stretches of time for which a taxi vendor delivered no trip."""
+    raw = _raw(spark, root)
+    return operations.feed_gap_report(raw.yellow(), raw.green(), min_hours)
+
+
 def shared_ride_potential(spark: SparkSession, root: str, gap_minutes: int = 5) -> DataFrame:
     """Routes whose trips started within minutes of each other."""
     return operations.shared_ride_potential(build_facts(_raw(spark, root)), gap_minutes)
@@ -623,7 +634,7 @@ def streaming_zone_counts(spark: SparkSession, root: str, lateness: str | None =
     q = stream_trips.zone_counts(stream_trips.conformed_yellow(_yellow_streams(spark, root)),
                                  f"{work}/sink", f"{work}/checkpoint", lateness=lateness)
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/sink")
+    return stream_trips.current_zone_counts(spark, f"{work}/sink") if lateness is None else spark.read.parquet(f"{work}/sink")
 
 
 # -- zone flow graphs -------------------------------------------------------------

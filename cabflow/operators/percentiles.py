@@ -24,9 +24,9 @@ _CUM = "__cum"
 _N = "__n"
 
 
-def _value_counts(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*group, value).agg(F.count(F.lit(1)).alias(_CNT)))
+def _value_counts(df: DataFrame, group: Sequence[str], value: str, null_groups: bool = False) -> DataFrame:
+    """Counts of each value, running and in total; with ``null_groups`` NULL stays as a value that counts 0."""
+    counts = (df if null_groups else df.where(F.col(value).isNotNull())).groupBy(*group, value).agg(F.count(value).alias(_CNT))
     running = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*group)
     return (counts.withColumn(_CUM, F.sum(_CNT).over(running))
@@ -56,13 +56,14 @@ def continuous_percentiles(
     group: Sequence[str],
     value: str,
     quantiles: Mapping[str, float],
+    null_groups: bool = False,
 ) -> DataFrame:
     """Linear interpolation between the sorted values at positions floor(p) and
     ceil(p), p = q*(n-1) (0-based), for each output name and fraction q.
 
-    Groups whose values are all NULL get no row; join back if they are needed.
+    Groups whose values are all NULL get no row, or with ``null_groups`` one of NULLs.
     """
-    c = _value_counts(df, group, value)
+    c = _value_counts(df, group, value, null_groups)
     aggs = []
     for name, q in quantiles.items():
         pos = F.lit(float(q)) * (F.col(_N) - 1)

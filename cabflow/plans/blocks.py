@@ -539,8 +539,8 @@ def percentile_cont_window(spark: SparkSession, root: str) -> DataFrame:
     pair, rounded to 4 places (NULL when no trip has a drop-off)."""
     t = _fhv_durations(_raw(spark, root))
     keys = ["year", "month", "pulocationid", "dolocationid"]
-    p = continuous_percentiles(t, keys, "duration", {"p90": 0.9})
-    return t.select(*keys).distinct().join(p, keys, "left").select(*keys, F.round("p90", 4).alias("p90"))
+    p = continuous_percentiles(t, keys, "duration", {"p90": 0.9}, null_groups=True)
+    return p.select(*keys, F.round("p90", 4).alias("p90"))
 
 
 _FHV_DURATION_SQL = f"""WITH {DIM_FHV_TRIPS_STEPS_SQL},

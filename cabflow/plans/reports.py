@@ -124,10 +124,8 @@ def fhv_traveltime_p90(
         (F.col("year") == year) & (F.col("month") == month) & F.lower("pickup_zone").isin(*wanted)
     ).withColumn("duration", duration_seconds("pickup_datetime", "dropoff_datetime"))
     keys = ["pulocationid", "dolocationid", "pickup_zone", "dropoff_zone"]
-    p = continuous_percentiles(t, keys, "duration", {"p90": 0.9})
     # Routes whose drop-offs are all NULL keep a NULL p90.
-    routes = t.select(*keys).distinct()
-    p = routes.join(p, keys, "left").select(
+    p = continuous_percentiles(t, keys, "duration", {"p90": 0.9}, null_groups=True).select(
         "pickup_zone", "dropoff_zone", F.round(F.col("p90"), 4).alias("p90")
     ).distinct()
     ranked = nth_rank_per_group(p, ["pickup_zone"], [F.col("p90").desc_nulls_last()], n)

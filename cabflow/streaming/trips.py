@@ -90,23 +90,34 @@ def zone_counts(stream: DataFrame, sink: str, checkpoint: str, minutes: int = 15
                 lateness: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Pickups and revenue per zone and window, written to a Parquet sink.
 
-    ``lateness`` is a watermark delay such as ``"2 hours"``; ``None`` admits
-    rows however late they arrive.
+    With ``lateness``, a watermark delay such as ``"2 hours"``, finished windows
+    are appended once.  With ``None`` rows count however late they arrive, and no
+    window is ever finished: each batch then writes the new values of the windows
+    that its rows touch, and ``current_zone_counts`` reads the latest of each.
     """
     windowed = _windowed(stream, minutes, lateness)
     if lateness is not None:
         writer = (windowed.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", checkpoint).option("path", sink))
     else:
-        def replace_result(batch: DataFrame, epoch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(sink)
+        def write_changes(batch: DataFrame, epoch_id: int) -> None:
+            # A repeated batch replaces its own folder.
+            batch.write.mode("overwrite").parquet(f"{sink}/batch={epoch_id}")
 
-        writer = (windowed.writeStream.outputMode("complete").foreachBatch(replace_result)
+        writer = (windowed.writeStream.outputMode("update").foreachBatch(write_changes)
                   .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def current_zone_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest values of every window that ``zone_counts`` wrote without a lateness."""
+    changes = spark.read.parquet(sink)
+    latest = changes.groupBy("PULocationID", "window_start", "window_end").agg(
+        F.max_by(F.struct("trips", "revenue"), "batch").alias("latest"))
+    return latest.select("PULocationID", "window_start", "window_end", "latest.trips", "latest.revenue")
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session already names a provider."""
     key = "spark.sql.streaming.stateStore.providerClass"

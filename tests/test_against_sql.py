@@ -59,6 +59,8 @@ CASES = {
     "fhv_base_monthly_volume": (jobs.fhv_base_monthly_volume, analytics.FHV_BASE_MONTHLY_VOLUME_SQL),
     "route_duration_percentiles": (jobs.route_duration_percentiles, analytics.ROUTE_DURATION_PERCENTILES_SQL),
     "peak_trips_under_way": (jobs.peak_trips_under_way, operations.PEAK_TRIPS_UNDER_WAY_SQL),
+    "zone_taxi_stock": (jobs.zone_taxi_stock, operations.ZONE_TAXI_STOCK_SQL),
+    "feed_gap_report": (jobs.feed_gap_report, operations.FEED_GAP_REPORT_SQL),
     "shared_ride_potential": (jobs.shared_ride_potential, operations.SHARED_RIDE_POTENTIAL_SQL),
     "model_tests": (jobs.model_tests, model_checks.MODEL_TESTS_SQL),
     "fare_outlier_report": (jobs.fare_outlier_report, model_checks.FARE_OUTLIER_REPORT_SQL),

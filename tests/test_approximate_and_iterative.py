@@ -3,6 +3,7 @@ brute-force answers or the error bounds they promise."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -250,6 +251,25 @@ def test_streaming_windows_with_a_watermark_only_drop_rows(spark, tiny):
         assert r["trips"] <= unbounded[(r["PULocationID"], r["window_start"])]
 
 
+def test_each_stream_batch_writes_only_the_windows_it_touches(spark, tmp_path):
+    source = str(tmp_path / "in")
+    schema = "PULocationID double, tpep_pickup_datetime timestamp_ntz, total_amount double"
+
+    def arrive(*rows):
+        spark.createDataFrame([(zone, dt.datetime(2019, 1, 1, 8, minute), total) for zone, minute, total in rows], schema).coalesce(1) \
+            .write.mode("append").parquet(source)
+        stream_trips.zone_counts(stream_table(spark, source, spark.read.parquet(source).schema),
+                                 str(tmp_path / "sink"), str(tmp_path / "state")).awaitTermination()
+
+    arrive((1.0, 1, 5.0), (1.0, 20, 1.0), (2.0, 1, None))
+    arrive((1.0, 14, 2.5))
+    changes = spark.read.parquet(str(tmp_path / "sink"))
+    assert sorted(r["count"] for r in changes.groupBy("batch").count().collect() if r["count"]) == [1, 3]
+    current = stream_trips.current_zone_counts(spark, str(tmp_path / "sink")).collect()
+    assert {(r.PULocationID, r.window_start.minute): (r.trips, r.revenue) for r in current} == {
+        (1.0, 0): (2, 7.5), (1.0, 15): (1, 1.0), (2.0, 0): (1, None)}
+
+
 def test_learned_models_beat_their_bars(spark, small):
     fare = jobs.fare_estimate_model(spark, small).collect()[0]
     assert fare["test_trips"] > 0 and fare["mae"] <= 0.5 * fare["baseline_mae"]

@@ -43,6 +43,30 @@ def test_peak_counts_across_midnight_and_not_at_the_drop_off(spark):
         ("Yellow", 5): (1, T(2019, 1, 5, 8)), ("Yellow", 6): (1, T(2019, 1, 6)), ("Green", 1): (1, T(2019, 1, 1, 23, 40))}
 
 
+def test_stock_counts_drop_offs_before_pickups_of_the_same_moment(spark):
+    day = T(2019, 1, 1)
+    found = operations.zone_taxi_stock(facts(spark, [
+        ride(day.replace(hour=8), day.replace(hour=9), pu=1, do=2), ride(day.replace(hour=9), day.replace(hour=10), pu=2, do=1),
+        ride(day.replace(hour=7), day.replace(hour=8, minute=30), pu=1, do=1), ride(day.replace(hour=23), T(2019, 1, 2, 1), pu=1, do=3)])).collect()
+    assert {(r.locationid, r.service_date.day): tuple(r)[3:] for r in found} == {
+        (1, 1): (3, 2, 2, 1), (2, 1): (1, 1, 0, 0), (3, 2): (0, 1, 0, 1)}
+
+
+def test_gaps_reach_from_the_first_to_the_last_delivered_month(spark):
+    def trips(column, rows):
+        return spark.createDataFrame(rows, f"VendorID double, {column} timestamp_ntz, source_file string")
+    yellow = trips("tpep_pickup_datetime", [
+        (1.0, T(2019, 1, 2), "y_2019-01"), (1.0, T(2019, 1, 2), "y_2019-01"), (1.0, T(2019, 1, 2, 23, 59), "y_2019-01"), (1.2, T(2019, 1, 3, 23, 58), "y_2019-01"),
+        (1.0, T(2019, 2, 28, 0, 0, 1), "y_2019-02"), (2.0, T(2031, 1, 1), "y_2019-02"), (None, T(2019, 1, 20), "y_2019-02"), (math.nan, T(2019, 1, 21), "y_2019-02")])
+    green = trips("lpep_pickup_datetime", [(5.0, T(2019, 3, 1), "g_2019-03"), (5.0, T(2019, 3, 31, 12), "g_2019-03")])
+    found = operations.feed_gap_report(yellow, green).collect()
+    assert sorted(tuple(r)[:4] for r in found) == [
+        ("green", 5, T(2019, 3, 1), T(2019, 3, 31, 12)), ("yellow", 1, T(2019, 1, 1), T(2019, 1, 2)),
+        ("yellow", 1, T(2019, 1, 3, 23, 58), T(2019, 2, 28, 0, 0, 1))]
+    assert {r.hours for r in found if r.service == "green"} == {30.5 * 24}
+    assert len([r for r in operations.feed_gap_report(yellow, green, min_hours=12).collect() if r.service == "yellow"]) == 5
+
+
 def test_shared_rides_equal_comparing_all_pairs(spark):
     pick = random.Random(4)
     start = T(2019, 1, 31, 22)
