@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.functions import source_month
+from cabflow.functions import safe_int, source_month
 from cabflow.plans import models, reports
 from cabflow.plans.storage import store_table, store_view
 from cabflow.session import use_utc
@@ -64,7 +64,13 @@ def build_models(
         reports.monthly_fare_percentiles(built["fact_trips"]), f"{database}.monthly_fare_percentiles")
     built["fhv_traveltime_p90"] = store_table(
         reports.fhv_traveltime_p90(built["dim_fhv_trips"]), f"{database}.fhv_traveltime_p90")
-    counts = [(name, built[name].count()) for name in MODEL_ORDER]
+    # The staged views are counted by their keys, which spares deduplicating all columns again.
+    keys = {"stage_green": (raw_green, "lpep_pickup_datetime"), "stage_yellow": (raw_yellow, "tpep_pickup_datetime")}
+    staged = {name: raw.where("VendorID IS NOT NULL").select(safe_int("VendorID"), pickup).distinct()
+              for name, (raw, pickup) in keys.items()}
+    if limit is not None:
+        staged = {name: rows.limit(limit) for name, rows in staged.items()}
+    counts = [(name, (built | staged)[name].count()) for name in MODEL_ORDER]
     return spark.createDataFrame(counts, "model string, rows bigint")
 
 
