@@ -142,7 +142,9 @@ def _open_to_others(sets: DataFrame, percent: int) -> DataFrame:
     cells = sets.select("node", "grp", F.explode("sample").alias("token"))
     own = (cells.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
            .where("low = high").select("token"))
-    missed = cells.join(own, "token").groupBy("node").agg(F.count("token").alias("missed"))
+    # A document that is there several times has each token once; equal rows already lie together here.
+    missed = (cells.join(own, "token").select("node", "token").distinct()
+              .groupBy("node").agg(F.count("token").alias("missed")))
     return (sets.join(missed, "node", "left")
             .where(F.coalesce("missed", F.lit(0)) <= _slack("n", percent)).drop("missed"))
 
