@@ -4,7 +4,12 @@ If an item of m characters occurs with at most k edits, then at least
 m + 1 - q * (k + 1) of its runs of q characters (q-grams) occur unchanged, all within k
 diagonals of one another, a diagonal being the position in the text less the position in
 the item.  Shared q-grams are counted in overlapping bands of diagonals; only regions
-that reach the bound are aligned, within their band.
+that reach the bound are aligned, within their bands.
+
+A q-gram that an item holds several times, as in a ruled line, would match in as many places
+wherever a text has it.  Such q-grams are counted once per place of the text instead, which can
+only raise a band's count, and neighbouring bands that reach the bound are aligned in one go.  So
+the work grows with the text's length, not with its square.
 """
 
 from __future__ import annotations
@@ -27,36 +32,34 @@ LEAKS = "array<struct<item_id:bigint,start:int,end:int,edits:int>>"
 
 
 def _folded(text: str) -> str:
-    """Lower case, unless that would move characters."""
-    lower = text.lower()
-    return lower if len(lower) == len(text) else text
+    """Lower case, letter by letter, so that every character keeps its place."""
+    return text.replace("\u0130", "i").lower().replace("\u03c2", "\u03c3")
 
 
 def _letters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def _align(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int]:
-    """Fewest edits that turn the item into a piece of the text, and the end of that piece.
+def _align(item: np.ndarray, text: np.ndarray, low: int, high: int, anchored: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Per diagonal from ``low`` to ``high``: fewest edits between the item and a piece of the text, and the piece's end.
 
-    Only alignments on the diagonals ``low`` to ``high`` count; the piece may begin anywhere.
+    Alignments stay on these diagonals.  The piece may begin anywhere, or only at 0 if ``anchored``.
     """
-    steps = np.arange(high - low + 1)
+    diagonals = np.arange(low, high + 1)
+    steps = np.arange(len(diagonals))
     far = len(item) + len(text) + 1
-    padded = np.full(len(text) + 2 * far, 0xFFFFFFFF, np.uint32)
-    padded[far:far + len(text)] = text
-    row = np.where((low + steps >= 0) & (low + steps <= len(text)), 0, far)
+    padded = np.full(len(diagonals) + len(item), 0xFFFFFFFF, np.uint32)
+    first, last = max(low, 0), min(low + len(padded), len(text))
+    padded[first - low:max(last, first) - low] = text[first:last]
+    row = np.where((diagonals >= 0) & (diagonals <= len(text)), diagonals if anchored else 0, far)
     for at, letter in enumerate(item):
-        places = low + steps + at
-        change = row + (padded[far + places] != letter)
-        change[(places < 0) | (places >= len(text))] = far
-        gone = np.append(row[1:], far) + 1
-        best = np.minimum(change, gone)
+        change = row + (padded[at:at + len(row)] != letter)
+        change[:max(0, -low - at)] = far
+        change[max(0, len(text) - low - at):] = far
+        best = np.minimum(change, np.append(row[1:], far) + 1)
         row = np.minimum.accumulate(best - steps) + steps
-    ends = low + steps + len(item)
-    row = np.where((ends >= 0) & (ends <= len(text)), row, far)
-    best = int(np.argmin(row))
-    return int(row[best]), int(ends[best])
+    ends = diagonals + len(item)
+    return np.where((ends >= 0) & (ends <= len(text)), row, far), ends
 
 
 def _gram_length(text: str) -> int:
@@ -73,13 +76,15 @@ class Items:
         self.texts = [_folded(text) for _, text in items]
         self.letters = [_letters(text) for text in self.texts]
         self.edits = [int(len(text) * EDIT_SHARE) for text in self.texts]
-        grams = [run_hashes(letters.astype(np.uint64), q) for letters in self.letters]
         self.short = [n for n, text in enumerate(self.texts) if 0 < len(text) < Q]
-        hashes = np.concatenate([np.empty(0, np.uint64), *grams])
+        self.needed = np.array([max(1, len(text) + 1 - q * (edits + 1)) for text, edits in zip(self.texts, self.edits)])
+        # Each distinct q-gram of an item, with its place, or -1 if it has several.
+        grams = [np.unique(run_hashes(letters.astype(np.uint64), q), return_index=True, return_counts=True) for letters in self.letters]
+        hashes = np.concatenate([np.empty(0, np.uint64), *[values for values, _, _ in grams]])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.empty(0, np.int64), *[np.arange(len(g)) for g in grams]])[order]
+        self.item = np.repeat(np.arange(len(items)), [len(values) for values, _, _ in grams])[order]
+        self.place = np.concatenate([np.empty(0, np.int64), *[np.where(uses > 1, -1, at) for _, at, uses in grams]])[order]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
 
@@ -98,28 +103,58 @@ class Items:
         return sorted((self.ids[n], start, end, edits) for n, start, end, edits in found)
 
     def _regions(self, letters: np.ndarray, at: np.ndarray, item: np.ndarray, place: np.ndarray) -> Iterator[tuple]:
-        enough = np.bincount(item, minlength=len(self.ids)) >= [self._needed(n) for n in range(len(self.ids))]
-        for n in np.flatnonzero(enough & (np.bincount(item, minlength=len(self.ids)) > 0)).tolist():
-            mine = item == n
-            width = self.edits[n] + 1
-            band = (at[mine] - place[mine]) // width
-            pairs = np.unique(np.stack([np.concatenate([band, band - 1]), np.tile(place[mine], 2)]), axis=1)
-            bands, shared = np.unique(pairs[0], return_counts=True)
-            reached = -1
-            for low in (bands[shared >= self._needed(n)] * width).tolist():
-                start = max(0, low - width)
-                region = letters[start:max(0, low + 3 * width + len(self.letters[n]))]
-                edits, end = _align(self.letters[n], region, low - start, low - start + 2 * width - 1)
-                if edits > self.edits[n]:
-                    continue
-                back, length = _align(self.letters[n][::-1], region[:end][::-1], 0, 2 * self.edits[n])
-                begin = start + end - (length if back <= edits else len(self.letters[n]))
-                if begin >= reached:
-                    reached = start + end
-                    yield n, max(0, begin), start + end, edits
-
-    def _needed(self, n: int) -> int:
-        return max(1, len(self.texts[n]) + 1 - self.q * (self.edits[n] + 1))
+        """The leaks of the items that share enough q-grams, given as places in the text and in the item."""
+        hits = np.bincount(item, minlength=len(self.ids))
+        order = np.argsort(item, kind="stable")
+        ends = np.cumsum(hits)
+        for n in np.flatnonzero(hits >= self.needed).tolist():
+            mine = order[ends[n] - hits[n]:ends[n]]
+            for low, high in self._bands(n, at[mine], place[mine], len(letters)):
+                yield from self._leaks(n, letters, low, high)
+
+    def _bands(self, n: int, at: np.ndarray, place: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
+        """First and last diagonal of each stretch of bands that share enough q-grams with item ``n``."""
+        width, size = self.edits[n] + 1, len(self.texts[n])
+        once = place >= 0
+        band = (at[once] - place[once]) // width
+        pairs = np.unique(np.stack([np.concatenate([band, band - 1]), np.tile(place[once], 2)]), axis=1)
+        bands, shared = np.unique(pairs[0], return_counts=True)
+        if not once.all():
+            before = np.concatenate([[0], np.cumsum(np.bincount(at[~once], minlength=length))])
+            every = np.arange(-size // width - 1, length // width + 1)
+            low = every * width
+            several = before[np.clip(low + 2 * width + size, 0, length)] - before[np.clip(low, 0, length)]
+            several[bands - every[0]] += shared
+            bands, shared = every, several
+        bands = bands[shared >= self.needed[n]]
+        breaks = np.flatnonzero(np.diff(bands) > 1) + 1
+        for stretch in np.split(bands, breaks) if len(bands) else []:
+            yield int(stretch[0]) * width, int(stretch[-1] + 2) * width - 1
+
+    def _leaks(self, n: int, letters: np.ndarray, low: int, high: int) -> Iterator[tuple]:
+        """Leaks of item ``n`` on these diagonals that don't overlap, from left to right."""
+        item, allowed = self.letters[n], self.edits[n]
+        start = max(0, low)
+        region = letters[start:max(0, high + len(item) + 1)]
+        edits, ends = _align(item, region, low - start, high - start)
+        near = np.flatnonzero(edits <= allowed)
+        reached, i = 0, 0
+        while i < len(near):
+            best, better = None, near[i]
+            while better != best:
+                best = better
+                rivals = near[np.searchsorted(near, best):np.searchsorted(near, best + 2 * allowed, "right")]
+                better = rivals[np.argmin(edits[rivals])]
+            end = int(ends[best])
+            piece = region[max(0, end - len(item) - allowed):end]
+            back, lengths = _align(item[::-1], piece[::-1], -allowed, allowed, anchored=True)
+            begin = end - int(lengths[np.argmin(back)])
+            if begin >= reached:
+                yield n, start + begin, start + end, int(edits[best])
+                reached = end
+                i = np.searchsorted(near, best + max(1, len(item) - allowed))
+            else:
+                i += 1
 
 
 def _occurrences(item: str, text: str) -> Iterator[int]:

@@ -62,8 +62,9 @@ def delete_repeated_runs(docs: DataFrame, lines: int = 2) -> DataFrame:
              .select(F.col("id").alias("later_id"), F.col("copy").alias("later_copy"), "runs"))
     joined = rows.join(later, F.col("id").eqNullSafe(F.col("later_id")) & (F.col("copy") == F.col("later_copy")), "left")
     gone = F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["end"]))))
-    kept = F.array_join(F.transform(F.array_except(F.sequence(F.lit(1), F.size(split)), gone),
-                                    lambda i: F.element_at(split, i)), "\n")
+    # The split lines are an argument of the function, so the text is split once, not once per line.
+    kept = F.array_join(F.element_at(F.transform(F.array(split), lambda parts: F.transform(
+        F.array_except(F.sequence(F.lit(1), F.size(parts)), gone), lambda i: F.element_at(parts, i))), 1), "\n")
     return joined.select(
         "row", F.when(F.col("text").isNotNull(), F.size(split)).otherwise(0).cast("long").alias("n_lines"),
         F.when(F.col("runs").isNotNull(), F.size(gone)).otherwise(0).cast("long").alias("n_removed"),

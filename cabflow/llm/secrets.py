@@ -1,46 +1,44 @@
 """Find credentials in texts: known formats, and tokens that look random.
 
-Known formats are found by pattern.  Other secrets are long tokens of letters and
-digits that are indistinguishable from uniformly drawn symbols.  Each such token is
-read in the narrowest encoding that fits it (hexadecimal, base 32, lower-case base
-36 or base 64) and put through three tests of randomness:
+Known formats are found by pattern.  Other secrets are long tokens that look as if their
+symbols were drawn at random.  Each long token is read in the narrowest encoding that fits it
+(hexadecimal, base 32, lower-case base 36 or base 64) and put through three tests of randomness:
 
-* chi-squared: are all parts of the alphabet used equally often?
+* chi-squared: are all symbols of the alphabet used equally often?
 * runs: do symbols of the upper and lower half alternate as by chance?
 * serial correlation: are neighbouring symbols unrelated?
 
-The smallest p-value, corrected for three tests, says how surprising the token would
-be as a random string.  Tokens are discarded as ordinary text by the step-up rule of
-Benjamini and Hochberg, separately for each band of lengths, as long tokens give
-stronger evidence: among the discarded ones, an expected share of at most
-``MISSED_SHARE`` are random.  The rest are reported.
+The smallest p-value, corrected for three tests, is the token's score: ordinary text scores
+low.  How low depends on its length and encoding, so every document also gives a decoy: some of
+its own words run together into a token, or a long number.  The share of decoys above a score
+tells how many ordinary tokens to expect there.  For each encoding and band of lengths, tokens
+are reported from the lowest score on above which at most ``ORDINARY_SHARE`` of them are
+expected to be ordinary.  Where a corpus has too few decoys to tell, none are.
 
-Everything is built from column functions.  The rule needs only a histogram of
-p-values per length band, whose size does not depend on the data.
+Everything is built from column functions.  The rule needs only a histogram of scores per
+encoding and length band, whose size does not depend on the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_KEY = r"[0-9a-f]{24,}"
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+"
+TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 KINDS = ("assign", "access", "hex", "random")
 
-MISSED_SHARE = 0.05
+ORDINARY_SHARE = 0.05
 MIN_ASSIGNED = 6
-PARTS = 4
-LENGTH_BAND = 12
-LAST_BAND = 10
+SHORTEST = 16
+LENGTH_BAND = 8
+BANDS = 5
 HISTOGRAM_STEPS = 20
 LEAST_LOG_P = -15.0
 
-# Name, pattern and symbols of each encoding, narrowest first.
+# Pattern and symbols of each encoding, narrowest first.
 ENCODINGS = (
     (r"^[0-9a-f]+$", "0123456789abcdef"),
     (r"^[0-9A-F]+$", "0123456789ABCDEF"),
@@ -77,65 +75,96 @@ def _two_sided(z: Column) -> Column:
     return poly * F.exp(-x * x)
 
 
-def _chi_squared_tail(x: Column, freedom: int) -> Column:
+def _chi_squared_tail(x: Column, freedom: Column) -> Column:
     """P(X >= x) of a chi-squared variable, by the cube-root normal approximation."""
     spread = 2 / (9 * freedom)
-    z = (F.pow(x / freedom, F.lit(1 / 3)) - (1 - spread)) / spread ** 0.5
+    z = (F.pow(x / freedom, F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread)
     return F.when(z > 0, _two_sided(z) / 2).otherwise(1 - _two_sided(z) / 2)
 
 
-def _in_part(part: int) -> Callable[[Column], Column]:
-    """Whether a value from 0 to 1 lies in one of ``PARTS`` equal parts."""
-    return lambda value: F.floor(value * PARTS) == part
-
+def _scored(tokens: Column) -> Column:
+    """Per token: start, end, group (encoding and length band) and log10 p-value under uniform random symbols.
 
-def _log_p(tokens: Column) -> Column:
-    """Per token: start, end, length band and log10 p-value under uniform random symbols."""
-    def symbols(hit: Column) -> Column:
-        alphabet = F.coalesce(*[F.when(hit.rlike(pattern), F.lit(chars)) for pattern, chars in ENCODINGS])
-        usual = F.translate(hit, "-_", "+/")
-        places = F.transform(F.sequence(F.lit(1), F.length(hit)),
-                             lambda i: (F.instr(alphabet, F.substring(usual, i, F.lit(1))) - 0.5) / F.length(alphabet))
-        return places
+    Each step is an array of its own, so what belongs to a token is computed once, not once per symbol.
+    """
+    def read(t: Column) -> Column:
+        encoding = F.coalesce(*[F.when(t["hit"].rlike(pattern), F.lit(i)) for i, (pattern, _) in enumerate(ENCODINGS)])
+        return F.struct(t["start"].alias("start"), t["end"].alias("end"), F.length(t["hit"]).alias("n"),
+                        F.translate(t["hit"], "-_", "+/").alias("hit"), encoding.alias("encoding"))
 
-    valued = F.transform(tokens, lambda t: F.struct(
-        t["start"].alias("start"), t["end"].alias("end"), F.length(t["hit"]).alias("n"), symbols(t["hit"]).alias("u")))
+    def spelled(t: Column) -> Column:
+        alphabet = F.element_at(F.array(*[F.lit(chars) for _, chars in ENCODINGS]), t["encoding"] + 1)
+        return F.struct(*[t[name].alias(name) for name in ("start", "end", "n", "hit", "encoding")],
+                        alphabet.alias("alphabet"), F.length(alphabet).alias("size"))
 
     def counted(t: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(1), t["n"] - 1),
-                            lambda i: F.struct(F.element_at(t["u"], i).alias("x"), F.element_at(t["u"], i + 1).alias("y")))
-        share = [F.size(F.filter(t["u"], _in_part(k))) for k in range(PARTS)]
-        chi = sum(F.pow(s - t["n"] / PARTS, F.lit(2.0)) for s in share) / (t["n"] / PARTS)
-        return F.struct(
-            t["start"].alias("start"), t["end"].alias("end"), t["n"].alias("n"), chi.alias("chi"),
-            F.size(F.filter(t["u"], lambda u: u > 0.5)).cast("double").alias("upper"),
-            (F.size(F.filter(pairs, lambda p: (p["x"] > 0.5) != (p["y"] > 0.5))) + 1).alias("runs"),
-            F.reduce(pairs, F.lit(0.0), lambda a, p: a + (p["x"] - 0.5) * (p["y"] - 0.5)).alias("serial"))
+        uses = F.transform(F.split(t["alphabet"], ""), lambda c: t["n"] - F.length(F.replace(t["hit"], c, F.lit(""))))
+        squares = F.reduce(uses, F.lit(0.0), lambda total, n: total + n * n.cast("double"))
+        places = F.transform(F.split(t["hit"], ""), lambda c: (F.instr(t["alphabet"], c) - 0.5) / t["size"])
+        return F.struct(*[t[name].alias(name) for name in ("start", "end", "n", "encoding", "size")],
+                        (squares * t["size"] / t["n"] - t["n"]).alias("chi"), places.alias("u"))
+
+    def walked(t: Column) -> Column:
+        none = F.struct(F.lit(None).cast("double").alias("last"), F.lit(0.0).alias("upper"), F.lit(1.0).alias("runs"), F.lit(0.0).alias("serial"))
+        walk = F.reduce(t["u"], none, lambda a, u: F.struct(
+            u.alias("last"), (a["upper"] + F.when(u > 0.5, 1.0).otherwise(0.0)).alias("upper"),
+            (a["runs"] + F.when((a["last"] > 0.5) != (u > 0.5), 1.0).otherwise(0.0)).alias("runs"),
+            (a["serial"] + F.coalesce((a["last"] - 0.5) * (u - 0.5), F.lit(0.0))).alias("serial")))
+        return F.struct(*[t[name].alias(name) for name in ("start", "end", "n", "encoding", "size", "chi")], walk.alias("walk"))
 
     def tested(t: Column) -> Column:
-        lower = t["n"] - t["upper"]
-        both = 2 * t["upper"] * lower
+        upper = t["walk"]["upper"]
+        both = 2 * upper * (t["n"] - upper)
         runs_sd = F.sqrt(both * (both - t["n"]) / (F.pow(t["n"], F.lit(2.0)) * (t["n"] - 1)))
-        runs_p = F.when(runs_sd > 0, _two_sided((t["runs"] - both / t["n"] - 1) / runs_sd)).otherwise(0.0)
-        serial_p = _two_sided(12 * t["serial"] / F.sqrt(t["n"] - 1))
-        p = F.least(F.lit(1.0), 3 * F.least(_chi_squared_tail(t["chi"], PARTS - 1), runs_p, serial_p))
-        return F.struct(t["start"].alias("start"), t["end"].alias("end"),
-                        F.least(F.floor(t["n"] / LENGTH_BAND), F.lit(LAST_BAND)).cast("int").alias("band"),
+        runs_p = F.when(runs_sd > 0, _two_sided((t["walk"]["runs"] - both / t["n"] - 1) / runs_sd)).otherwise(0.0)
+        serial_p = _two_sided(12 * t["walk"]["serial"] / F.sqrt(t["n"] - 1))
+        p = F.least(F.lit(1.0), 3 * F.least(_chi_squared_tail(t["chi"], t["size"] - 1), runs_p, serial_p))
+        band = F.least(F.floor((t["n"] - SHORTEST) / LENGTH_BAND), F.lit(BANDS - 1))
+        return F.struct(t["start"].alias("start"), t["end"].alias("end"), (t["encoding"] * BANDS + band).cast("int").alias("group"),
                         F.greatest(F.log10(F.greatest(p, F.lit(1e-300))), F.lit(LEAST_LOG_P)).alias("log_p"))
 
-    return F.transform(F.transform(valued, counted), tested)
+    steps = tokens
+    for step in (read, spelled, counted, walked, tested):
+        steps = F.transform(steps, step)
+    return steps
 
 
-def _limits(tokens: DataFrame) -> DataFrame:
-    """One row with a map: per length band, the log10 p-value up to which tokens are ordinary text."""
-    step = F.ceil(F.col("log_p") * HISTOGRAM_STEPS)
-    bars = (tokens.groupBy("band", step.alias("step")).agg(F.count("band").alias("tokens")))
-    band = Window.partitionBy("band")
-    ranked = (bars.withColumn("up_to", F.sum("tokens").over(band.orderBy("step").rangeBetween(Window.unboundedPreceding, 0)))
-              .withColumn("all", F.sum("tokens").over(band)).withColumn("limit", F.col("step") / HISTOGRAM_STEPS))
-    kept = ranked.where(F.pow(F.lit(10.0), "limit") <= MISSED_SHARE * F.col("up_to") / F.col("all"))
-    limits = kept.groupBy("band").agg(F.max("limit").alias("limit"))
-    return limits.agg(F.map_from_entries(F.collect_list(F.struct("band", "limit"))).alias("limits"))
+def _decoy(text: Column) -> Column:
+    """An ordinary token made of words somewhere in the text, or of digits; an empty array if there are too few words.
+
+    Names in mixed case end in a number, such as a year: this makes them look more random.
+
+    It has the shortest length of its band, at which ordinary text looks most random.
+    """
+    choice = F.xxhash64(text)
+    length = SHORTEST + LENGTH_BAND * F.pmod(choice, F.lit(BANDS)).cast("int")
+    style = F.pmod(F.shiftright(choice, 8), F.lit(5))
+    room = F.greatest(F.length(text) - 4 * length, F.lit(1))
+    piece = F.regexp_replace(F.substring(text, F.pmod(F.shiftright(choice, 16), room).cast("int") + 1, 4 * length), TOKEN, " ")
+    words = F.trim(F.regexp_replace(piece, "[^A-Za-z0-9]+", " "))
+    joined = (F.when(style == 0, F.replace(F.initcap(words), F.lit(" "), F.lit("")))
+              .when(style == 1, F.replace(F.lower(words), F.lit(" "), F.lit("")))
+              .when(style == 2, F.replace(F.upper(words), F.lit(" "), F.lit("")))
+              .when(style == 3, F.replace(F.initcap(words), F.lit(" "), F.lit("-")))
+              .otherwise(F.translate(F.sha2(text, 256), "abcdef", "012345")))
+    number = F.when(style.isin(0, 3), F.lpad(F.pmod(choice, F.lit(10_007)).cast("string"), 4, "0")).otherwise("")
+    token = F.concat(F.substring(joined, F.lit(1), length - F.length(number)), number)
+    return F.filter(F.array(F.struct(F.lit(0).alias("start"), length.alias("end"), token.alias("hit"))),
+                    lambda t: F.length(t["hit"]) == t["end"])
+
+
+def _limits(scored: DataFrame) -> DataFrame:
+    """One row with a map: per group, the log10 p-value above which tokens are reported."""
+    step = F.floor(F.col("token.log_p") * HISTOGRAM_STEPS)
+    bars = (scored.groupBy("token.group", step.alias("step"))
+            .agg(F.count_if(~F.col("decoy")).alias("tokens"), F.count_if("decoy").alias("decoys")))
+    group = Window.partitionBy("group")
+    above = group.orderBy(F.desc("step"))
+    ordinary = F.sum("tokens").over(group) * (F.sum("decoys").over(above) + 1) / (F.sum("decoys").over(group) + 1)
+    kept = bars.withColumn("ordinary", ordinary).withColumn("reported", F.sum("tokens").over(above)).where(
+        F.col("ordinary") <= ORDINARY_SHARE * F.col("reported"))
+    limits = kept.groupBy("group").agg((F.min("step") / HISTOGRAM_STEPS).alias("limit"))
+    return limits.agg(F.map_from_entries(F.collect_list(F.struct("group", "limit"))).alias("limits"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -158,9 +187,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         known(assigned, 0), known(_matches(text, ACCESS_KEY), 1), known(_matches(text, HEX_KEY), 2))).alias("base"),
         _matches(text, TOKEN).alias("tokens"))
     others = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    tested = base.select("doc_id", "base", _log_p(others).alias("tokens"))
-    limits = _limits(tested.where(F.size("tokens") > 0).select(F.inline("tokens")))
-    random = F.filter("tokens", lambda t: t["log_p"] > F.coalesce(F.col("limits")[t["band"]], F.lit(LEAST_LOG_P - 1)))
+    tested = base.select("doc_id", "base", _scored(others).alias("tokens"))
+    scored = (tested.select(F.explode("tokens").alias("token"), F.lit(False).alias("decoy"))
+              .unionByName(docs.select(F.explode(_scored(_decoy(text))).alias("token"), F.lit(True).alias("decoy"))))
+    limits = _limits(scored)
+    random = F.filter("tokens", lambda t: t["log_p"] >= F.col("limits")[t["group"]])
     return (tested.select("doc_id", "base", "tokens", limits.scalar().alias("limits"))
             .select("doc_id", F.array_sort(F.concat("base", known(random, 3))).alias("found")))
 
