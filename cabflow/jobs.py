@@ -7,7 +7,8 @@ write them under a fresh database in the shared checkpoint folder.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from cabflow import schemas
 from cabflow.functions import source_month
 from cabflow.plans import (analytics, audits, build, forecast, learning, materialize, model_checks, models, operations, reports,
-                           warehouse_queries)
+                           requests, travel_times, warehouse_queries)
 from cabflow.operators import sketches
 from cabflow.plans.storage import store_table
 from cabflow.session import checkpoint_root, fresh_database, fresh_work_dir, lasting_database, use_utc
@@ -143,6 +144,13 @@ def fhv_traveltime_p90(spark: SparkSession, root: str) -> DataFrame:
     return stored.orderBy("pickup_zone")
 
 
+def report_requests(spark: SparkSession, root: str,
+                    asked: Sequence[tuple[str, Mapping[str, Any]]] = requests.DEFAULT_REQUESTS) -> DataFrame:
+    """Answers to a list of report requests, each a report's name and the parameters to set."""
+    raw = _raw(spark, root)
+    return requests.answer_requests(build_facts(raw), build_fhv_facts(raw), asked)
+
+
 def tip_ratio_by_borough(spark: SparkSession, root: str) -> DataFrame:
     """Total tips over total fares of raw yellow trips per pickup borough."""
     raw = _raw(spark, root)
@@ -509,6 +517,11 @@ def fhv_base_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     return analytics.fhv_base_monthly_volume(models.stage_fhv(_raw(spark, root).fhv()))
 
 
+def zone_travel_times(spark: SparkSession, root: str, min_trips: int = 3) -> DataFrame:
+    """Fastest usual for-hire travel time between every two zones, directly or through others."""
+    return travel_times.zone_travel_times(build_fhv_facts(_raw(spark, root)), min_trips)
+
+
 def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
     """Largest number of trips under way at once, per service and date."""
     return operations.peak_trips_under_way(build_facts(_raw(spark, root)))

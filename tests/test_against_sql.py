@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cabflow import jobs
-from cabflow.plans import analytics, audits, blocks, build, model_checks, models, operations, reports, warehouse_queries
+from cabflow.plans import analytics, audits, blocks, build, model_checks, models, operations, reports, requests, travel_times, warehouse_queries
 from cabflow.sources import csv_lines
 from cabflow.streaming import trips as stream_trips
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
@@ -58,6 +58,8 @@ CASES = {
     "average_speed_by_borough": (jobs.average_speed_by_borough, analytics.AVERAGE_SPEED_BY_BOROUGH_SQL),
     "fhv_base_monthly_volume": (jobs.fhv_base_monthly_volume, analytics.FHV_BASE_MONTHLY_VOLUME_SQL),
     "route_duration_percentiles": (jobs.route_duration_percentiles, analytics.ROUTE_DURATION_PERCENTILES_SQL),
+    "report_requests": (jobs.report_requests, requests.REPORT_REQUESTS_SQL),
+    "zone_travel_times": (jobs.zone_travel_times, travel_times.ZONE_TRAVEL_TIMES_SQL),
     "peak_trips_under_way": (jobs.peak_trips_under_way, operations.PEAK_TRIPS_UNDER_WAY_SQL),
     "zone_taxi_stock": (jobs.zone_taxi_stock, operations.ZONE_TAXI_STOCK_SQL),
     "feed_gap_report": (jobs.feed_gap_report, operations.FEED_GAP_REPORT_SQL),
