@@ -13,7 +13,7 @@ Approximate percentiles use Spark's mergeable quantile sketch
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,11 +57,14 @@ def continuous_percentiles(
     value: str,
     quantiles: Mapping[str, float],
     null_groups: bool = False,
+    also: Mapping[str, Callable[[Column, Column], Column]] | None = None,
 ) -> DataFrame:
     """Linear interpolation between the sorted values at positions floor(p) and
     ceil(p), p = q*(n-1) (0-based), for each output name and fraction q.
 
     Groups whose values are all NULL get no row, or with ``null_groups`` one of NULLs.
+    ``also`` names more aggregates of the same pass, each made from the column of distinct
+    values and the column that says how many rows have the value.
     """
     c = _value_counts(df, group, value, null_groups)
     aggs = []
@@ -74,6 +77,7 @@ def continuous_percentiles(
             F.min(F.when(F.col(_CUM) > hi, F.col(value))).alias(f"__{name}_hi"),
             F.first(pos - lo).alias(f"__{name}_frac"),
         ]
+    aggs += [make(F.col(value), F.col(_CNT)).alias(name) for name, make in (also or {}).items()]
     out = c.groupBy(*group).agg(*aggs)
     for name in quantiles:
         lo_v = F.col(f"__{name}_lo").cast("double")
@@ -109,12 +113,14 @@ def approx_percentiles(
     value: str,
     quantiles: Mapping[str, float],
     accuracy: int = 10_000,
+    count: str | None = None,
 ) -> DataFrame:
     """Sketch-based percentiles: rank error about 1/accuracy of the group size.
 
-    All fractions share one sketch per group.
+    All fractions share one sketch per group.  ``count`` names a column for the number of values.
     """
     names = list(quantiles)
     arr = F.percentile_approx(F.col(value), [float(quantiles[n]) for n in names], accuracy).alias("__q")
-    out = df.where(F.col(value).isNotNull()).groupBy(*group).agg(arr)
-    return out.select(*group, *[F.get(F.col("__q"), i).alias(n) for i, n in enumerate(names)])
+    counts = [F.count(value).alias(count)] if count else []
+    out = df.where(F.col(value).isNotNull()).groupBy(*group).agg(arr, *counts)
+    return out.select(*group, *([count] if count else []), *[F.get(F.col("__q"), i).alias(n) for i, n in enumerate(names)])

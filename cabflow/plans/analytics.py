@@ -105,16 +105,14 @@ def fhv_duration_stats(fhv_trips: DataFrame) -> DataFrame:
         "year", "month", "pickup_borough",
         duration_seconds("pickup_datetime", "dropoff_datetime").alias("duration"))
     keys = ["year", "month", "pickup_borough"]
-    stats = t.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.avg("duration").cast("double").alias("mean_seconds"),
-        F.min("duration").alias("min_seconds"),
-        F.max("duration").alias("max_seconds"),
-        F.count_if(F.col("duration") < 0).alias("negative_trips"),
-    )
-    med = continuous_percentiles(t, keys, "duration", {"median_seconds": 0.5})
-    return stats.join(med, keys, "left").select(*keys, "trips", "mean_seconds", "min_seconds", "max_seconds",
-                                               "negative_trips", "median_seconds")
+    stats = continuous_percentiles(t, keys, "duration", {"median_seconds": 0.5}, also={
+        "trips": lambda seconds, trips: F.sum(trips),
+        "mean_seconds": lambda seconds, trips: F.sum(seconds * trips).cast("double") / F.sum(trips),
+        "min_seconds": lambda seconds, trips: F.min(seconds),
+        "max_seconds": lambda seconds, trips: F.max(seconds),
+        "negative_trips": lambda seconds, trips: F.sum(F.when(seconds < 0, trips).otherwise(0)),
+    })
+    return stats.select(*keys, "trips", "mean_seconds", "min_seconds", "max_seconds", "negative_trips", "median_seconds")
 
 
 def zone_service_mix(facts: DataFrame, fhv_trips: DataFrame) -> DataFrame:
@@ -231,9 +229,8 @@ def approx_zone_median_fare(facts: DataFrame, accuracy: int = 10_000) -> DataFra
     over trips with a positive fare."""
     t = facts.where(F.col("fare_amount") > 0)
     keys = ["service_type", "pickup_locationid"]
-    med = approx_percentiles(t, keys, "fare_amount", {"median_fare": 0.5}, accuracy)
-    counts = t.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
-    return counts.join(med, keys).select(*keys, "trips", F.col("median_fare").cast(MONEY))
+    med = approx_percentiles(t, keys, "fare_amount", {"median_fare": 0.5}, accuracy, count="trips")
+    return med.select(*keys, "trips", F.col("median_fare").cast(MONEY))
 
 
 def route_duration_percentiles(facts: DataFrame) -> DataFrame:
@@ -248,9 +245,9 @@ def route_duration_percentiles(facts: DataFrame) -> DataFrame:
         "service_type", *_ym(), "pickup_locationid", "dropoff_locationid",
         duration_seconds("pickup_datetime", "dropoff_datetime").alias("duration"))
     keys = ["service_type", "year", "month", "pickup_locationid", "dropoff_locationid"]
-    counts = t.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
-    p = continuous_percentiles(t, keys, "duration", {"p50_seconds": 0.5, "p90_seconds": 0.9})
-    return counts.join(p, keys).select(*keys, "trips", "p50_seconds", "p90_seconds")
+    p = continuous_percentiles(t, keys, "duration", {"p50_seconds": 0.5, "p90_seconds": 0.9},
+                               also={"trips": lambda seconds, trips: F.sum(trips)})
+    return p.select(*keys, "trips", "p50_seconds", "p90_seconds")
 
 
 # -- the exact reports in plain SQL over the raw tables (DuckDB dialect) -----------
