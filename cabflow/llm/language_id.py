@@ -65,7 +65,8 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
                 runs, counts = np.unique(np.concatenate([_ngrams(text) for text in texts]), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "run": runs.astype(np.int64), "n": counts})
 
-    counts = (rows.join(chosen, ["doc_id", "lang"]).select("text", "lang").mapInPandas(count, "lang string, run long, n long")
+    # Ids of at most TEXTS_PER_LANGUAGE texts a language fit every task, so that the texts stay where they are.
+    counts = (rows.join(F.broadcast(chosen), ["doc_id", "lang"]).select("text", "lang").mapInPandas(count, "lang string, run long, n long")
               .groupBy("lang", "run").agg(F.sum("n").alias("n")))
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "run")
     top = counts.withColumn("place", F.row_number().over(best)).where(F.col("place") <= PROFILE_SIZE).toPandas()
