@@ -4,6 +4,9 @@ A raw table is either a folder of Parquet files, a glob of files, or a
 single Parquet file.  A folder or glob is read as is; new files that appear
 are picked up by later micro-batches.  A single file is read through a
 one-file glob, so that the stream sees exactly that file.
+
+Micro-batches are cut by size, not by number of files: every batch runs a task per
+partition of the state, however little it reads, so many small files share one.
 """
 
 from __future__ import annotations
@@ -19,9 +22,15 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    """A streaming DataFrame over the Parquet table at ``path`` with a fixed schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+BATCH_BYTES = 1024 * 1024 * 1024
+
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """A streaming DataFrame over the Parquet table at ``path`` with a fixed schema.
+
+    A micro-batch takes new files up to ``max_bytes_per_trigger``, and at least one.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
     if any(ch in path for ch in "*?[{"):
         return reader.parquet(path)
     if _is_dir(spark, path):

@@ -270,6 +270,18 @@ def test_each_stream_batch_writes_only_the_windows_it_touches(spark, tmp_path):
         (1.0, 0): (2, 7.5), (1.0, 15): (1, 1.0), (2.0, 0): (1, None)}
 
 
+def test_small_files_share_a_stream_batch(spark, tmp_path):
+    source = str(tmp_path / "in")
+    rows = spark.range(60).selectExpr("cast(id % 3 as double) PULocationID", "timestamp_ntz'2019-01-01 08:00:00' tpep_pickup_datetime",
+                                      "1D total_amount")
+    rows.repartition(6).write.parquet(source)
+    stream = stream_table(spark, source, spark.read.parquet(source).schema)
+    query = stream_trips.zone_counts(stream, str(tmp_path / "sink"), str(tmp_path / "state"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [60]
+    assert {r.trips for r in stream_trips.current_zone_counts(spark, str(tmp_path / "sink")).collect()} == {20}
+
+
 def test_learned_models_beat_their_bars(spark, small):
     fare = jobs.fare_estimate_model(spark, small).collect()[0]
     assert fare["test_trips"] > 0 and fare["mae"] <= 0.5 * fare["baseline_mae"]
