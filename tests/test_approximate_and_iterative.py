@@ -282,6 +282,17 @@ def test_small_files_share_a_stream_batch(spark, tmp_path):
     assert {r.trips for r in stream_trips.current_zone_counts(spark, str(tmp_path / "sink")).collect()} == {20}
 
 
+def test_small_files_share_a_deduplication_batch(spark, tmp_path):
+    source = str(tmp_path / "in")
+    spark.range(60).selectExpr("'Green' service_type", "id % 7 vendorid", "timestamp_ntz'2019-01-01 08:00:00' pickup_datetime") \
+        .repartition(6).write.parquet(source)
+    stream = stream_table(spark, source, spark.read.parquet(source).schema)
+    query = stream_trips.dedup(stream, str(tmp_path / "sink"), str(tmp_path / "state"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [60]
+    assert sorted(r.vendorid for r in spark.read.parquet(str(tmp_path / "sink")).collect()) == list(range(7))
+
+
 def test_learned_models_beat_their_bars(spark, small):
     fare = jobs.fare_estimate_model(spark, small).collect()[0]
     assert fare["test_trips"] > 0 and fare["mae"] <= 0.5 * fare["baseline_mae"]
