@@ -67,6 +67,15 @@ def test_gaps_reach_from_the_first_to_the_last_delivered_month(spark):
     assert len([r for r in operations.feed_gap_report(yellow, green, min_hours=12).collect() if r.service == "yellow"]) == 5
 
 
+def test_few_pickups_are_enough_to_find_gaps(spark):
+    seconds = spark.range(3 * 86_400).where("id < 90000 or id > 180000").selectExpr(
+        "'yellow' service", "1L vendorid", "timestamp_ntz'2019-01-01 00:00:00' + make_dt_interval(0, 0, 0, id) moment")
+    assert operations.gap_borders(seconds, 24).count() <= 6
+    borders = [r.moment for r in operations.gap_borders(seconds, 0.5).orderBy("moment").collect()]
+    gaps = [(a, b) for a, b in zip(borders, borders[1:]) if b - a >= dt.timedelta(hours=0.5)]
+    assert gaps == [(T(2019, 1, 2, 0, 59, 59), T(2019, 1, 3, 2, 0, 1))]
+
+
 def test_shared_rides_equal_comparing_all_pairs(spark):
     pick = random.Random(4)
     start = T(2019, 1, 31, 22)
