@@ -48,7 +48,8 @@ def _merge(trips: DataFrame, files: Mapping[str, int], folder: str) -> None:
     """Write the trips of each month into at most as many files as ``files`` says."""
     wanted = F.element_at(F.create_map(*[F.lit(x) for item in files.items() for x in item]), F.col("source_month"))
     share = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in trips.columns]), wanted)
-    (trips.repartition(sum(files.values()), "source_month", share)
+    # Ranges spread the files evenly over the tasks; by hash, one task could get several.
+    (trips.repartitionByRange(sum(files.values()), "source_month", share)
      .write.partitionBy("source_month").parquet(folder))
 
 
