@@ -82,6 +82,14 @@ def stored_models(spark: SparkSession, database: str) -> dict[str, DataFrame]:
 
 MERGE_KEYS = ["service_type", "tripid"]
 
+# Raw trip files of this size fill one bucket; about a million trips.
+BUCKET_BYTES = 32 * 1024 * 1024
+
+
+def bucket_count(raw_bytes: int) -> int:
+    """Buckets for the facts of raw files of ``raw_bytes``, so that a task that merges one fits in memory."""
+    return max(8, -(-raw_bytes // BUCKET_BYTES))
+
 
 def store_facts_bucketed(facts: DataFrame, table: str, location: str, buckets: int) -> DataFrame:
     """Store ``facts`` as ``table`` at ``location``, bucketed and sorted on the merge key."""

@@ -5,7 +5,7 @@ the row path of the SQL jobs."""
 from __future__ import annotations
 
 from cabflow import jobs
-from cabflow.plans import reports
+from cabflow.plans import build, reports
 from cabflow.sources.tables import RawTrips
 
 
@@ -100,3 +100,13 @@ def test_merge_shuffles_only_the_incoming_month(spark, tiny):
     plan = plan_of(stored.join(incoming, build.MERGE_KEYS, "left_anti"))
     stored_side = plan.split("SortMergeJoin")[1].split("+- Sort")[0]
     assert "Exchange" not in stored_side and f"{db}.f" in stored_side
+
+
+def test_merge_buckets_follow_the_size_of_the_input(spark, tiny, monkeypatch):
+    assert build.bucket_count(0) == 8 and build.bucket_count(4 * 1024**3) == 128
+    monkeypatch.setattr(build, "BUCKET_BYTES", 8_000)
+    used = []
+    monkeypatch.setattr(build, "store_facts_bucketed", lambda facts, table, location, buckets: used.append(buckets))
+    monkeypatch.setattr(build, "merge_month", lambda spark, table, incoming, root, buckets: used.append(buckets) or incoming)
+    jobs.fact_trips_merge(spark, tiny)
+    assert used[0] == used[1] > 8
