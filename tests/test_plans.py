@@ -43,6 +43,20 @@ def test_zone_joins_are_broadcast_and_dedup_trims_before_the_shuffle(spark, tiny
     assert plan.count("WindowGroupLimit") == 4
 
 
+def test_stored_facts_move_each_trip_once(spark, tiny):
+    raw = RawTrips(spark, tiny)
+    written = spark.read.parquet(jobs.stored_facts_path(raw))
+    plan = plan_of(jobs.facts_by_time(raw))
+    # One exchange per service serves both the deduplication and the folders by month.
+    assert plan.count("Exchange rangepartitioning") == 2 and "Exchange hashpartitioning" not in plan
+    # A month's trips lie in the files of few tasks, not in one file of every task.
+    ranges = 2 * spark.sparkContext.defaultParallelism
+    assert len(written.inputFiles()) <= 2 * written.select("pickup_month").distinct().count() + ranges
+    expected = jobs.compute_facts(raw)
+    stored = written.select(*expected.columns)
+    assert stored.count() == expected.count() and stored.exceptAll(expected).isEmpty()
+
+
 def test_sql_jobs_run_no_python(spark, tiny):
     for job in (jobs.fact_trips, jobs.quarterly_revenue, jobs.monthly_fare_percentiles, jobs.csv_scan,
                 jobs.tip_ratio_by_borough, jobs.duplicate_trip_report, jobs.source_audit):
