@@ -117,7 +117,8 @@ def fare_outlier_report(facts: DataFrame, reach: int = 3) -> DataFrame:
         F.month("pickup_datetime").cast("long").alias("month"), "pickup_locationid", "dropoff_locationid", "fare_amount",
         _rate(F.col("fare_amount"), F.col("trip_distance")).alias("fare_per_mile"),
         _rate(F.col("fare_amount") * 60, microseconds.cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).alias("fare_per_minute"))
-    rates = trips.select(*_GROUP, F.inline(F.array(
+    # Dealt by group once, before each trip becomes two rates, the rows needn't move again for the quartiles.
+    rates = trips.select(*_GROUP, "fare_per_mile", "fare_per_minute").repartition(*_GROUP).select(*_GROUP, F.inline(F.array(
         F.struct(F.lit(True).alias("by_mile"), F.col("fare_per_mile").alias("rate")),
         F.struct(F.lit(False).alias("by_mile"), F.col("fare_per_minute").alias("rate")))))
     fences = quartile_fences(rates, [*_GROUP, "by_mile"], "rate", reach)

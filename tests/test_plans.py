@@ -57,6 +57,17 @@ def test_stored_facts_move_each_trip_once(spark, tiny):
     assert stored.count() == expected.count() and stored.exceptAll(expected).isEmpty()
 
 
+def test_outlier_report_moves_its_trips_once_for_the_quartiles(spark, tiny):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(jobs.fare_outlier_report(spark, tiny))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    # The other exchange brings the trips to the bounds of their group.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_sql_jobs_run_no_python(spark, tiny):
     for job in (jobs.fact_trips, jobs.quarterly_revenue, jobs.monthly_fare_percentiles, jobs.csv_scan,
                 jobs.tip_ratio_by_borough, jobs.duplicate_trip_report, jobs.source_audit):
