@@ -57,6 +57,14 @@ def test_stored_facts_move_each_trip_once(spark, tiny):
     assert stored.count() == expected.count() and stored.exceptAll(expected).isEmpty()
 
 
+def test_stored_facts_move_no_column_that_they_lack(spark, tiny):
+    scans = [line for line in plan_of(jobs.facts_by_time(RawTrips(spark, tiny))).split("\n") if "ReadSchema" in line]
+    assert scans
+    for line in scans:
+        read = line.split("ReadSchema: ")[1].lower()
+        assert "congestion_surcharge" not in read and "airport_fee" not in read
+
+
 def test_outlier_report_moves_its_trips_once_for_the_quartiles(spark, tiny):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
